@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablespoon.operators import analytical, dashboard, detailed, statistical
+from tablespoon.operators import analytical, dashboard, detailed, lookups, quality, statistical
 from tablespoon.sources.tables import Tables
 
 
@@ -152,3 +152,82 @@ def status_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_bands(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.rating_bands(_tables(spark, folder))
+
+
+# Lookups. The batch forms answer every id of the parent table at once.
+def dishes_by_restaurant(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return lookups.dishes_by_restaurant(t, t.restaurants.select("restaurant_id"))
+
+
+def orders_with_details(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.orders_with_details(_tables(spark, folder))
+
+
+def order_details(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return lookups.order_details(t, t.food_orders.select("order_id"))
+
+
+def order_lines_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return lookups.order_lines_lookup(t, t.food_orders.select("order_id"))
+
+
+def customer_orders(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return lookups.customer_orders(t, t.customers.select("customer_id"))
+
+
+def display_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.display_labels(_tables(spark, folder))
+
+
+def period_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer analysis over the last calendar month before the default as_of."""
+    return lookups.period_analysis(_tables(spark, folder), kind="customers", period="month")
+
+
+# Cleaning and data quality.
+def validate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_customers(_tables(spark, folder))
+
+
+def validate_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_restaurants(_tables(spark, folder))
+
+
+def validate_dishes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_dishes(_tables(spark, folder))
+
+
+def validate_couriers(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_couriers(_tables(spark, folder))
+
+
+def validate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_orders(_tables(spark, folder))
+
+
+def validate_order_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_order_requests(_tables(spark, folder))
+
+
+def normalize_cooking_time(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.normalize_cooking_time(_tables(spark, folder))
+
+
+def audit_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.audit_unique_keys(_tables(spark, folder))
+
+
+def audit_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.audit_foreign_keys(_tables(spark, folder))
+
+
+def audit_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.audit_schema(_tables(spark, folder))
+
+
+def audit_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.audit_orders(_tables(spark, folder))

@@ -54,6 +54,7 @@ class Tables(Mapping[str, DataFrame]):
         self.spark = spark
         self.folder = folder
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._exists: dict[str, bool] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Tables:
@@ -83,9 +84,21 @@ class Tables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(list(iter(self)))
 
+    def has(self, name: str) -> bool:
+        """Whether the table is in the bundle (given, or present in the folder)."""
+        if name in self._frames:
+            return True
+        if self.folder is None:
+            return False
+        if name not in self._exists:
+            self._exists[name] = table_exists(self.spark, self.folder, name)
+        return self._exists[name]
+
     def replace(self, **frames: DataFrame) -> Tables:
         merged = {**self._frames, **frames}
-        return Tables(self.spark, merged, self.folder)
+        out = Tables(self.spark, merged, self.folder)
+        out._exists = dict(self._exists)
+        return out
 
     def only(self, names: Iterable[str]) -> Tables:
         return Tables(self.spark, {n: self[n] for n in names})

@@ -3,7 +3,7 @@
 import pytest
 
 from tablespoon import jobs
-from tablespoon.operators import analytical, dashboard, detailed, statistical
+from tablespoon.operators import analytical, dashboard, detailed, lookups, quality, statistical
 
 from .compare import assert_same_rows, duckdb_over
 
@@ -40,6 +40,23 @@ CASES = [
     (jobs.top_dishes_by_quantity, dashboard.TOP_DISHES_BY_QUANTITY_SQL),
     (jobs.status_share, dashboard.STATUS_SHARE_SQL),
     (jobs.rating_bands, dashboard.RATING_BANDS_SQL),
+    (jobs.dishes_by_restaurant, lookups.DISHES_BY_RESTAURANT_SQL),
+    (jobs.orders_with_details, lookups.ORDERS_WITH_DETAILS_SQL),
+    (jobs.order_details, lookups.ORDER_DETAILS_SQL),
+    (jobs.order_lines_lookup, lookups.ORDER_LINES_LOOKUP_SQL),
+    (jobs.customer_orders, lookups.CUSTOMER_ORDERS_SQL),
+    (jobs.display_labels, lookups.DISPLAY_LABELS_SQL),
+    (jobs.validate_customers, quality.VALIDATE_CUSTOMERS_SQL),
+    (jobs.validate_restaurants, quality.VALIDATE_RESTAURANTS_SQL),
+    (jobs.validate_dishes, quality.VALIDATE_DISHES_SQL),
+    (jobs.validate_couriers, quality.VALIDATE_COURIERS_SQL),
+    (jobs.validate_orders, quality.VALIDATE_ORDERS_SQL),
+    (jobs.validate_order_requests, quality.VALIDATE_ORDER_REQUESTS_SQL),
+    (jobs.normalize_cooking_time, quality.NORMALIZE_COOKING_TIME_SQL),
+    (jobs.audit_unique_keys, quality.AUDIT_UNIQUE_KEYS_SQL),
+    (jobs.audit_foreign_keys, quality.AUDIT_FOREIGN_KEYS_SQL),
+    (jobs.audit_schema, quality.AUDIT_SCHEMA_SQL),
+    (jobs.audit_orders, quality.AUDIT_ORDERS_SQL),
 ]
 
 
