@@ -10,7 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablespoon.operators import analytical, dashboard, detailed, lookups, quality, statistical
+from tablespoon.operators import (
+    analytical,
+    changes,
+    dashboard,
+    deletes,
+    detailed,
+    intake,
+    lookups,
+    quality,
+    seed,
+    statistical,
+)
+from tablespoon.plans import ingest
+from tablespoon.plans import report_pack as reports
+from tablespoon.schema import CORE_TABLES, EDITABLE_TABLES
+from tablespoon.session import new_run_folder
+from tablespoon.sources import csv_export
+from tablespoon.sources.snapshot import write_result, write_snapshot, write_table
 from tablespoon.sources.tables import Tables
 
 
@@ -231,3 +248,155 @@ def audit_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_orders(spark: SparkSession, folder: str) -> DataFrame:
     return quality.audit_orders(_tables(spark, folder))
+
+
+# Writes. Each run writes under its own new folder and returns its outcome read back.
+def _run(spark: SparkSession, label: str) -> str:
+    return new_run_folder(spark, label)
+
+
+def data_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary of violations; the summary and the offending rows of each check are written."""
+    t = _tables(spark, folder)
+    out = _run(spark, "data_quality_audit")
+    for name, rows in quality.offending_rows(t).items():
+        write_table(rows, f"{out}/offending", name.replace("/", "__"))
+    return write_result(spark, quality.data_quality_audit(t), out, "summary")
+
+
+def ingest_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    out = _run(spark, "ingest")
+    counts = ingest.ingest_raw_tables(spark, folder, f"{out}/snapshot")
+    return write_result(spark, counts, out, "ingest_counts")
+
+
+def bootstrap_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    out = _run(spark, "bootstrap")
+    return write_result(spark, ingest.bootstrap_snapshot(spark, folder, out), out, "row_counts")
+
+
+def seed_reference_data(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    out = _run(spark, "seed")
+    outcome, new = seed.seed_reference_data(t)
+    stored = write_result(spark, outcome, out, "rows_added")
+    write_snapshot(new, f"{out}/snapshot", seed.SEEDED_TABLES)
+    return stored
+
+
+def report_pack(spark: SparkSession, folder: str) -> DataFrame:
+    out = _run(spark, "report_pack")
+    counts = reports.write_report_pack(_tables(spark, folder), out, pack="full")
+    return write_result(spark, counts, out, "report_counts")
+
+
+def export_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
+    out = _run(spark, "export_orders_csv")
+    report = detailed.orders_detailed(_tables(spark, folder))
+    path = csv_export.write_csv(report, f"{out}/orders_detailed")
+    return csv_export.read_csv_text(spark, path, report.columns)
+
+
+def order_intake(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    out = _run(spark, "order_intake")
+    order_base, delivery_base = intake.key_bases(t)
+    outcome = write_result(
+        spark, intake.judge_order_requests(t, t.order_requests, order_base), out, "outcome"
+    )
+    requests = t.order_requests.dropDuplicates(["request_id"])
+    new = intake.append_accepted(
+        t, outcome, intake.request_heads(requests), intake.request_lines(requests),
+        "request_id", order_base, delivery_base,
+    )
+    write_snapshot(new, f"{out}/snapshot", ("food_orders", "order_items", "deliveries"))
+    return outcome
+
+
+def cart_checkout(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    out = _run(spark, "cart_checkout")
+    order_base, delivery_base = intake.key_bases(t)
+    judged = write_result(spark, intake.judge_carts(t, t.cart_events, order_base), out, "judged")
+    new = intake.append_accepted(
+        t, judged, intake.cart_heads(t.cart_events), intake.cart_lines(t.cart_events),
+        "cart_id", order_base, delivery_base,
+    )
+    write_snapshot(new, f"{out}/snapshot", ("food_orders", "order_items", "deliveries"))
+    return judged.select(*intake.CART_OUTCOME_COLUMNS)
+
+
+def assign_couriers(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return intake.assign_couriers(t, t.order_requests)
+
+
+def resolve_carts(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.resolve_carts(_tables(spark, folder).cart_events)
+
+
+def merge_record_changes(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    out = _run(spark, "merge_record_changes")
+    winners, quarantine, _ = changes.merge_record_changes(t)
+    stored = write_result(spark, winners, out, "applied_changes")
+    write_table(quarantine, out, "quarantine")
+    new = t.replace(
+        **{name: changes.apply_winners(t[name], name, stored) for name in EDITABLE_TABLES}
+    )
+    write_snapshot(new, f"{out}/snapshot", EDITABLE_TABLES)
+    return stored
+
+
+def _delete_job(spark, folder, label, operator, table, changed):
+    t = _tables(spark, folder)
+    out = _run(spark, label)
+    requests = deletes.delete_requests(t, table).select("record_id")
+    outcome, new = operator(t, requests)
+    stored = write_result(spark, outcome, out, "outcome")
+    write_snapshot(new, f"{out}/snapshot", changed)
+    return stored
+
+
+def delete_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return _delete_job(
+        spark, folder, "delete_orders", deletes.delete_orders, "food_orders",
+        ("food_orders", "order_items", "deliveries", "reviews"),
+    )
+
+
+def delete_dishes(spark: SparkSession, folder: str) -> DataFrame:
+    return _delete_job(spark, folder, "delete_dishes", deletes.delete_dishes, "dishes", ("dishes",))
+
+
+def delete_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+    return _delete_job(
+        spark, folder, "delete_restaurants", deletes.delete_restaurants, "restaurants",
+        ("restaurants", "dishes"),
+    )
+
+
+def delete_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return _delete_job(
+        spark, folder, "delete_customers", deletes.delete_customers, "customers", ("customers",)
+    )
+
+
+def delete_couriers(spark: SparkSession, folder: str) -> DataFrame:
+    return _delete_job(
+        spark, folder, "delete_couriers", deletes.delete_couriers, "couriers", ("couriers",)
+    )
+
+
+def apply_record_deletes(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    out = _run(spark, "apply_record_deletes")
+    outcome, new = deletes.apply_record_deletes(t, deletes.delete_requests(t))
+    stored = write_result(spark, outcome, out, "outcome")
+    write_snapshot(new, f"{out}/snapshot", CORE_TABLES)
+    return stored
+
+
+def dependency_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return deletes.dependency_counts(t, deletes.delete_requests(t))
