@@ -29,6 +29,9 @@ from tablespoon.session import new_run_folder
 from tablespoon.sources import csv_export
 from tablespoon.sources.snapshot import write_result, write_snapshot, write_table
 from tablespoon.sources.tables import Tables
+from tablespoon.streaming import intake as stream_intake
+from tablespoon.streaming import live
+from tablespoon.streaming import sinks as sink_io
 
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
@@ -400,3 +403,48 @@ def apply_record_deletes(spark: SparkSession, folder: str) -> DataFrame:
 def dependency_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return deletes.dependency_counts(t, deletes.delete_requests(t))
+
+
+# Streams. The jobs drain what the folder holds now (availableNow) and return the
+# final state; in production the same queries run with a 30-second trigger.
+def _drain(queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+
+
+def live_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    sinks = live.LiveSinks(_run(spark, "live_status_counts"))
+    orders = sink_io.stream_table(spark, folder, "food_orders")
+    _drain([live.start_status_counts(t, orders, sinks, available_now=True)])
+    return live.current_status_counts(spark, sinks)
+
+
+def live_top_dishes(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    sinks = live.LiveSinks(_run(spark, "live_top_dishes"))
+    items = sink_io.stream_table(spark, folder, "order_items")
+    _drain([live.start_top_dishes(t, items, sinks, available_now=True)])
+    return live.current_top_dishes(spark, t, sinks)
+
+
+def live_cart_contents(spark: SparkSession, folder: str) -> DataFrame:
+    sinks = live.LiveSinks(_run(spark, "live_cart_contents"))
+    events = sink_io.stream_table(spark, folder, "cart_events")
+    _drain([live.start_cart_contents(events, sinks, available_now=True)])
+    return live.current_cart_contents(spark, sinks)
+
+
+def live_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    sinks = live.LiveSinks(_run(spark, "live_dashboard"))
+    _drain(live.run_live_dashboard(spark, t, folder, sinks, available_now=True))
+    return live.current_order_statistics(spark, t, sinks)
+
+
+def stream_order_intake(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    root = _run(spark, "stream_order_intake")
+    requests = sink_io.stream_table(spark, folder, "order_requests")
+    _drain([stream_intake.start_order_intake(t, requests, root, available_now=True)])
+    return stream_intake.intake_outcomes(spark, root)

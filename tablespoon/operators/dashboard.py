@@ -172,7 +172,11 @@ def orders_statistics(t: Tables, orders: DataFrame | None = None,
         F.lit(None).cast("string").alias("status_name"),
         F.count("delivery_time").alias("n"),
     )
-    parts = per_status.unionByName(delivered)
+    return fold_order_statistics(per_status.unionByName(delivered))
+
+
+def fold_order_statistics(parts: DataFrame) -> DataFrame:
+    """Fold tagged (kind, status_name, n) rows into the one-row order summary."""
     known = (F.col("kind") == "status") & F.col("status_name").isNotNull()
     folded = parts.agg(
         F.coalesce(F.sum(F.when(F.col("kind") == "status", F.col("n"))), F.lit(0))
