@@ -22,6 +22,7 @@ from tablespoon.operators import (
     seed,
     statistical,
 )
+from tablespoon.operators.common import unique_requests
 from tablespoon.plans import ingest
 from tablespoon.plans import report_pack as reports
 from tablespoon.schema import CORE_TABLES, EDITABLE_TABLES
@@ -307,7 +308,7 @@ def order_intake(spark: SparkSession, folder: str) -> DataFrame:
     outcome = write_result(
         spark, intake.judge_order_requests(t, t.order_requests, order_base), out, "outcome"
     )
-    requests = t.order_requests.dropDuplicates(["request_id"])
+    requests = unique_requests(t.order_requests)
     new = intake.append_accepted(
         t, outcome, intake.request_heads(requests), intake.request_lines(requests),
         "request_id", order_base, delivery_base,

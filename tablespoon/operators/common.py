@@ -15,8 +15,23 @@ from pyspark.sql import functions as F
 from tablespoon.functions.expressions import line_quantity
 
 
+def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per key value, for tables whose rows with equal keys are copies.
+
+    Copies are equal in every column, so the max of each column returns the row
+    itself; unlike ``first`` it is deterministic when a lost partition is recomputed.
+    """
+    others = [c for c in df.columns if c != key]
+    return df.groupBy(key).agg(*[F.max(c).alias(c) for c in others]).select(*df.columns)
+
+
 def unique_orders(orders: DataFrame) -> DataFrame:
-    return orders.dropDuplicates(["order_id"])
+    return one_row_per_key(orders, "order_id")
+
+
+def unique_requests(requests: DataFrame) -> DataFrame:
+    """Order requests once each: a resend repeats its request exactly."""
+    return one_row_per_key(requests, "request_id")
 
 
 def unique_lines(items: DataFrame) -> DataFrame:

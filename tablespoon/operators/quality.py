@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablespoon.functions.expressions import blank_to_null, cooking_minutes, strip_ws
-from tablespoon.operators.common import unique_lines, unique_orders
+from tablespoon.operators.common import unique_lines, unique_orders, unique_requests
 from tablespoon.schema import CORE_TABLES, FOREIGN_KEYS, SPECS
 from tablespoon.sources.tables import Tables
 
@@ -125,7 +125,7 @@ def request_errors(require_courier: bool = False) -> Column:
 
 
 def validate_order_requests(t: Tables, require_courier: bool = False) -> DataFrame:
-    requests = t.order_requests.dropDuplicates(["request_id"])
+    requests = unique_requests(t.order_requests)
     return _with_valid(
         requests.select("request_id", request_errors(require_courier).alias("errors"))
     )
