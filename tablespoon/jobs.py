@@ -28,8 +28,9 @@ from tablespoon.plans import report_pack as reports
 from tablespoon.schema import CORE_TABLES, EDITABLE_TABLES
 from tablespoon.session import new_run_folder
 from tablespoon.sources import csv_export
+from tablespoon.sources.concurrent import run_all
 from tablespoon.sources.snapshot import write_result, write_snapshot, write_table
-from tablespoon.sources.tables import Tables
+from tablespoon.sources.tables import Tables, table_path
 from tablespoon.streaming import intake as stream_intake
 from tablespoon.streaming import live
 from tablespoon.streaming import sinks as sink_io
@@ -263,9 +264,13 @@ def data_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Summary of violations; the summary and the offending rows of each check are written."""
     t = _tables(spark, folder)
     out = _run(spark, "data_quality_audit")
-    for name, rows in quality.offending_rows(t).items():
-        write_table(rows, f"{out}/offending", name.replace("/", "__"))
-    return write_result(spark, quality.data_quality_audit(t), out, "summary")
+    writes = [
+        lambda rows=rows, name=name: write_table(rows, f"{out}/offending", name.replace("/", "__"))
+        for name, rows in quality.offending_rows(t).items()
+    ]
+    summary = [lambda: write_table(quality.data_quality_audit(t), out, "summary")]
+    run_all(summary + writes)
+    return spark.read.parquet(table_path(out, "summary"))
 
 
 def ingest_raw_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tablespoon.functions.expressions import as_of_datetime
 from tablespoon.operators import analytical, dashboard, detailed, statistical
+from tablespoon.sources.concurrent import run_all
 from tablespoon.sources.csv_export import write_csv
 from tablespoon.sources.snapshot import write_table
 from tablespoon.sources.tables import Tables
@@ -75,10 +76,13 @@ def write_report_pack(
     read those files back instead of recomputing the report.
     """
     spark = t.spark
-    rows = []
-    for name, df in report_pack(t, pack, as_of).items():
+
+    def write_one(name: str, df: DataFrame) -> tuple[str, int]:
         path = write_table(df, f"{dest}/tables", name)
         stored = spark.read.parquet(path)
         write_csv(stored, f"{dest}/csv/{name}")
-        rows.append((name, stored.count()))
+        return name, stored.count()
+
+    reports = report_pack(t, pack, as_of)
+    rows = run_all([lambda n=n, df=df: write_one(n, df) for n, df in reports.items()])
     return spark.createDataFrame(rows, "report_name string, row_count bigint")

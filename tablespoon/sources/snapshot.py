@@ -11,6 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablespoon.sources.concurrent import run_all
 from tablespoon.sources.tables import Tables, table_path
 
 
@@ -21,9 +22,9 @@ def write_table(df: DataFrame, folder: str, name: str) -> str:
 
 
 def write_snapshot(t: Tables, folder: str, names: Iterable[str]) -> Tables:
-    """Write the named tables of ``t`` under ``folder`` and return the bundle read back."""
-    for name in names:
-        write_table(t[name], folder, name)
+    """Write the named tables of ``t`` under ``folder`` (side by side) and return the
+    bundle read back."""
+    run_all([lambda name=name: write_table(t[name], folder, name) for name in names])
     return Tables.from_folder(t.spark, folder)
 
 
