@@ -81,7 +81,11 @@ def insert_records(t: Tables, table: str, rows: DataFrame) -> tuple[DataFrame, T
     for child, column, parent in FOREIGN_KEYS:
         if child != table:
             continue
-        parents = t[parent].select(F.col(SPECS[parent].first_column).alias(column)).distinct()
+        parents = (
+            t[parent].select(F.col(SPECS[parent].first_column).alias(column))
+            .join(shaped.select(column).distinct(), column, "left_semi")
+            .distinct()
+        )
         flag = f"_has_{column}"
         shaped = shaped.join(parents.withColumn(flag, F.lit(True)), column, "left")
         checks.append((f"unknown {column}", F.col(column).isNotNull() & F.col(flag).isNull()))
@@ -89,7 +93,12 @@ def insert_records(t: Tables, table: str, rows: DataFrame) -> tuple[DataFrame, T
     for cols_set in unique_sets:
         names = list(cols_set)
         flag = "_taken_" + "_".join(names)
-        stored = t[table].select(*names).distinct().withColumn(flag, F.lit(True))
+        stored = (
+            t[table].select(*names)
+            .join(shaped.select(*names).distinct(), names, "left_semi")
+            .distinct()
+            .withColumn(flag, F.lit(True))
+        )
         batch = shaped.groupBy(*names).agg(F.count(F.lit(1)).alias(flag + "_n"))
         shaped = shaped.join(stored, names, "left").join(batch, names, "left")
         not_null = F.lit(True)

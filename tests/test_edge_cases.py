@@ -135,3 +135,14 @@ def test_order_details_takes_the_lowest_delivery(spark):
     assert len(rows) == 1 and rows[0].courier_name == "Глеб Тест"
     stats = dashboard.orders_statistics(t).first()
     assert (stats.delivered_count, stats.delivery_rate) == (2, 200.0)
+
+
+def test_recent_orders_skips_orphans_even_when_they_fill_the_newest_slots(spark):
+    # 369 newest-looking orders belong to an unknown customer; made-up values.
+    orders = [
+        (i, 99 if i > 30 else 1, 5, datetime(2026, 6, 1, 0, 0, i % 60), Decimal("1.00"))
+        for i in range(1, 400)
+    ]
+    t = bundle(spark, food_orders=orders + orders[:5], customers=[(1, "+7", "A", "B", None)])
+    got = [r.order_id for r in dashboard.recent_orders(t, k=10).collect()]
+    assert got == list(range(30, 20, -1))
