@@ -107,9 +107,21 @@ def mean_as_double(column: str | Column) -> Column:
 _INT_TEXT = rf"^{WHITE_SPACE}*([+-]?[0-9]+){WHITE_SPACE}*$"
 
 
+# Integers longer than this are only ever clamped, so they are capped before any
+# arithmetic; hours * 60 then cannot overflow.
+_MAX_DIGITS = 18
+
+
 def _int_part(text: Column) -> Column:
-    digits = F.regexp_extract(text, _INT_TEXT, 1)
-    return F.when(digits != "", digits.cast("decimal(38,0)"))
+    signed = F.regexp_extract(text, _INT_TEXT, 1)
+    digits = F.ltrim(F.regexp_replace(signed, r"^[+-]", ""), F.lit("0"))
+    huge = F.when(F.startswith(signed, F.lit("-")), F.lit(-(10**_MAX_DIGITS))).otherwise(
+        F.lit(10**_MAX_DIGITS)
+    )
+    value = F.when(F.length(digits) > _MAX_DIGITS, huge.cast("decimal(38,0)")).otherwise(
+        signed.cast("decimal(38,0)")
+    )
+    return F.when(signed != "", value)
 
 
 def cooking_minutes(column: str | Column) -> Column:

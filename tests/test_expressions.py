@@ -19,6 +19,7 @@ def test_cooking_minutes_examples(spark):
         ("25", 25), (" 25 ", 25), ("01:30:00", 90), ("1:5", 65), ("abc", 30), ("45.5", 30),
         ("20 мин", 30), (None, 30), ("0", 1), ("-5", 1), ("999", 300), ("", 30),
         ("+7", 7), ("2:xx", 30), (":30", 30), ("　40　", 40), ("99999999999999999999", 300),
+        ("-99999999999999999999999999999999999999999", 1), ("9" * 40 + ":00", 300), ("007", 7),
     ]
     df = spark.createDataFrame(cases, "text string, expected int")
     got = df.select("expected", cooking_minutes("text").alias("m")).collect()
