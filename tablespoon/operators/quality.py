@@ -264,6 +264,11 @@ def offending_rows(t: Tables) -> dict[str, DataFrame]:
     for table, cols in UNIQUE_KEYS:
         if not t.has(table):
             continue
+        spec = SPECS[table]
+        if cols != spec.key and cols not in spec.unique:
+            # order_items.order_id is audited on its own, but it is not a key: every
+            # order with two lines would copy most of the table into the findings.
+            continue
         dup_keys = (
             t[table].groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
         )

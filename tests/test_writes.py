@@ -246,3 +246,20 @@ def test_order_intake_job_matches_reference_sql_except_new_ids(spark, odd_dir):
     ids = [r.order_id for r in got.collect() if r.ok]
     base = spark.read.parquet(os.path.join(odd_dir, "food_orders.parquet")).agg(F.max("order_id")).first()[0]
     assert len(ids) == len(set(ids)) and min(ids) > base
+
+
+def test_quality_summary_laws(spark, odd_dir):
+    from tablespoon.operators import quality
+
+    t = Tables.from_folder(spark, odd_dir)
+    summary = quality.data_quality_audit(t)
+    orphans = summary.filter("check = 'orphan'").agg(F.sum("violations")).first()[0]
+    rows = quality.audit_foreign_keys(t).agg(F.sum("rows")).first()[0]
+    assert orphans == rows
+    per_key = {
+        (r.table_name, r.column_name): r.violations
+        for r in summary.filter("check = 'duplicate_key'").collect()
+    }
+    audit = quality.audit_unique_keys(t).groupBy("table_name", "key_columns").count().collect()
+    assert per_key == {(r.table_name, r.key_columns): r["count"] for r in audit}
+    assert summary.filter("violations <= 0").count() == 0
