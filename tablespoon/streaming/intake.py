@@ -22,12 +22,17 @@ from tablespoon.streaming.sinks import epoch_path, read_epochs, start, write_epo
 OUTPUT_TABLES = ("outcome", "food_orders", "order_items", "deliveries")
 
 
-def _base_before(spark: SparkSession, sink: str, column: str, epoch: int, floor: int) -> int:
-    rows = read_epochs(spark, sink)
-    if rows is None:
+def _bases(spark: SparkSession, marks: str, epoch: int, floor: tuple[int, int]) -> tuple[int, int]:
+    """Largest order and delivery ids after the previous epoch.
+
+    Every epoch ends by writing a one-row marker with the largest ids so far, and
+    epoch ids are consecutive, so only epoch - 1's marker is read, however long the
+    stream has run.
+    """
+    if epoch == 0:
         return floor
-    value = rows.filter(F.col("epoch") < epoch).agg(F.max(column)).first()[0]
-    return max(floor, int(value or 0))
+    row = spark.read.parquet(epoch_path(marks, epoch - 1)).first()
+    return int(row["order_id"]), int(row["delivery_id"])
 
 
 def start_order_intake(
@@ -41,9 +46,8 @@ def start_order_intake(
         return f"{root}/out/{name}"
 
     def process(batch: DataFrame, epoch: int) -> None:
-        order_base = _base_before(spark, sink("food_orders"), "order_id", epoch, order_floor)
-        delivery_base = _base_before(
-            spark, sink("deliveries"), "delivery_id", epoch, delivery_floor
+        order_base, delivery_base = _bases(
+            spark, sink("id_marks"), epoch, (order_floor, delivery_floor)
         )
         # The batch is read twice (judging, then building rows); keep it in memory.
         batch = batch.persist()
@@ -61,6 +65,11 @@ def start_order_intake(
         )
         for name in ("food_orders", "order_items", "deliveries"):
             write_epoch(new[name], sink(name), epoch)
+        created = outcome.filter("ok").agg(F.count(F.lit(1)).alias("n")).first()["n"]
+        marks = spark.createDataFrame(
+            [(order_base + created, delivery_base + created)], "order_id long, delivery_id long"
+        )
+        write_epoch(marks, sink("id_marks"), epoch)
         batch.unpersist()
 
     deduplicated = requests.dropDuplicates(["request_id"])
