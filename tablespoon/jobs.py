@@ -349,11 +349,13 @@ def merge_record_changes(spark: SparkSession, folder: str) -> DataFrame:
     out = _run(spark, "merge_record_changes")
     winners, quarantine, _ = changes.merge_record_changes(t)
     stored = write_result(spark, winners, out, "applied_changes")
-    write_table(quarantine, out, "quarantine")
     new = t.replace(
         **{name: changes.apply_winners(t[name], name, stored) for name in EDITABLE_TABLES}
     )
-    write_snapshot(new, f"{out}/snapshot", EDITABLE_TABLES)
+    run_all(
+        [lambda: write_table(quarantine, out, "quarantine")]
+        + [lambda n=n: write_table(new[n], f"{out}/snapshot", n) for n in EDITABLE_TABLES]
+    )
     return stored
 
 

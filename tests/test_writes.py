@@ -263,3 +263,16 @@ def test_quality_summary_laws(spark, odd_dir):
     audit = quality.audit_unique_keys(t).groupBy("table_name", "key_columns").count().collect()
     assert per_key == {(r.table_name, r.key_columns): r["count"] for r in audit}
     assert summary.filter("violations <= 0").count() == 0
+
+
+def test_update_records_sets_supplied_fields_including_null(spark):
+    t = bundle(
+        spark,
+        couriers=[(1, "+7", "Глеб", "Тест", "А1", "Demo", Decimal("4.00"), True),
+                  (2, "+8", "Дина", "Тест", "В2", "Demo", Decimal("3.00"), False)],
+    )
+    change = spark.createDataFrame([(1, None, False)], "courier_id bigint, car_model string, is_active boolean")
+    new = changes.update_records(t, "couriers", change)
+    rows = {r.courier_id: r for r in new.couriers.collect()}
+    assert (rows[1].car_model, rows[1].is_active, rows[1].rating) == (None, False, Decimal("4.00"))
+    assert (rows[2].car_model, rows[2].is_active) == ("Demo", False)
