@@ -16,6 +16,7 @@ from tablespoon.operators import (
     dashboard,
     deletes,
     detailed,
+    insights,
     intake,
     lookups,
     quality,
@@ -456,3 +457,12 @@ def stream_order_intake(spark: SparkSession, folder: str) -> DataFrame:
     requests = sink_io.stream_table(spark, folder, "order_requests")
     _drain([stream_intake.start_order_intake(t, requests, root, available_now=True)])
     return stream_intake.intake_outcomes(spark, root)
+
+
+# Further restaurant and courier analytics.
+def restaurant_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.restaurant_monthly_revenue(_tables(spark, folder))
+
+
+def courier_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.courier_delay_percentiles(_tables(spark, folder))
