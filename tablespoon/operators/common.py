@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablespoon.functions.expressions import line_quantity
+from tablespoon.sources.tables import Tables
 
 
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
@@ -25,7 +26,10 @@ def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(*[F.max(c).alias(c) for c in others]).select(*df.columns)
 
 
-def unique_orders(orders: DataFrame) -> DataFrame:
+def unique_orders(orders: DataFrame, t: Tables | None = None) -> DataFrame:
+    """Orders once each; a no-op when the bundle's food_orders holds no copies."""
+    if t is not None and t.is_clean("food_orders"):
+        return orders
     return one_row_per_key(orders, "order_id")
 
 
@@ -34,20 +38,23 @@ def unique_requests(requests: DataFrame) -> DataFrame:
     return one_row_per_key(requests, "request_id")
 
 
-def unique_lines(items: DataFrame) -> DataFrame:
+def unique_lines(items: DataFrame, t: Tables | None = None) -> DataFrame:
+    """Order lines with exact copies collapsed; a no-op for a clean order_items."""
+    if t is not None and t.is_clean("order_items"):
+        return items
     return items.distinct()
 
 
-def line_totals_per_order(items: DataFrame) -> DataFrame:
+def line_totals_per_order(items: DataFrame, t: Tables | None = None) -> DataFrame:
     """items_count and total_quantity per order_id, exact repeated lines once.
 
     Partitioning by order_id first lets the de-duplication and the per-order
     aggregate share one shuffle.
     """
+    if t is None or not t.is_clean("order_items"):
+        items = items.repartition("order_id").distinct()
     return (
-        items.repartition("order_id")
-        .distinct()
-        .groupBy("order_id")
+        items.groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("items_count"),
             F.sum(line_quantity()).cast("bigint").alias("total_quantity"),

@@ -47,7 +47,7 @@ def _between(start: datetime, end: datetime | None = None):
 def today_stats(t: Tables, as_of: str | datetime | None = None) -> DataFrame:
     start, end = day_bounds(as_of_datetime(as_of))
     today = t.food_orders.filter(_between(start, end)).select("order_id", "total_amount")
-    return unique_orders(today).agg(
+    return unique_orders(today, t).agg(
         F.count(F.lit(1)).alias("today_orders"),
         F.sum("total_amount").alias("today_revenue"),
         mean_as_double("total_amount").alias("today_avg_order"),
@@ -59,11 +59,8 @@ def weekly_comparison(t: Tables, as_of: str | datetime | None = None) -> DataFra
     this_start = week_start(as_of_datetime(as_of))
     last_start = this_start - timedelta(days=7)
     next_start = this_start + timedelta(days=7)
-    orders = unique_orders(
-        t.food_orders.filter(_between(last_start, next_start)).select(
-            "order_id", "order_time", "total_amount"
-        )
-    )
+    in_weeks = t.food_orders.filter(_between(last_start, next_start))
+    orders = unique_orders(in_weeks.select("order_id", "order_time", "total_amount"), t)
     this_week = F.col("order_time") >= ts_lit(this_start)
     totals = orders.agg(
         F.count_if(this_week).alias("this_count"),
@@ -92,7 +89,7 @@ def top_customers(t: Tables, as_of: str | datetime | None = None, k: int = 10) -
         "order_id", "customer_id", "total_amount"
     )
     per_customer = (
-        unique_orders(recent)
+        unique_orders(recent, t)
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("order_count"),
@@ -132,7 +129,7 @@ def recent_orders(t: Tables, k: int = 10) -> DataFrame:
     while True:
         # At most m rows, so the candidates are safe to broadcast.
         candidates = eligible.orderBy(*newest).limit(m)
-        survivors = unique_orders(F.broadcast(candidates).join(names, "customer_id"))
+        survivors = unique_orders(F.broadcast(candidates).join(names, "customer_id"), t)
         result = survivors.orderBy(*newest).limit(k).select(
             "order_id", "customer_name", "status_name", "order_time", "total_amount"
         )
@@ -173,7 +170,7 @@ def orders_statistics(t: Tables, orders: DataFrame | None = None,
     orders = t.food_orders if orders is None else orders
     deliveries = t.deliveries if deliveries is None else deliveries
     per_status = (
-        unique_orders(orders.select("order_id", "status_id"))
+        unique_orders(orders.select("order_id", "status_id"), t)
         .groupBy("status_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .join(F.broadcast(t.statuses), "status_id", "left")
@@ -217,10 +214,10 @@ def fold_order_statistics(parts: DataFrame) -> DataFrame:
     )
 
 
-def dish_quantities(items: DataFrame) -> DataFrame:
+def dish_quantities(items: DataFrame, t: Tables | None = None) -> DataFrame:
     """Total ordered quantity per dish, exact repeated lines once, NULL quantity as 1."""
     return (
-        unique_lines(items)
+        unique_lines(items, t)
         .groupBy("dish_id")
         .agg(F.sum(line_quantity()).cast("bigint").alias("total_quantity"))
     )
@@ -242,7 +239,7 @@ def top_dishes_from_quantities(t: Tables, quantities: DataFrame, k: int = 5) ->
 
 
 def top_dishes_by_quantity(t: Tables, k: int = 5) -> DataFrame:
-    return top_dishes_from_quantities(t, dish_quantities(t.order_items), k).orderBy(
+    return top_dishes_from_quantities(t, dish_quantities(t.order_items, t), k).orderBy(
         F.col("total_quantity").desc(), "dish_id"
     )
 

@@ -38,10 +38,9 @@ def restaurant_monthly_revenue(t: Tables, as_of: str | datetime | None = None) -
     Lines whose order or dish is unknown play no part; exact repeats count once.
     """
     start = months_before(as_of_datetime(as_of), TREND_MONTHS)
-    orders = unique_orders(
-        t.food_orders.filter(F.col("order_time") >= ts_lit(start)).select("order_id", "order_time")
-    )
-    lines = t.order_items.repartition("order_id").distinct()
+    in_window = t.food_orders.filter(F.col("order_time") >= ts_lit(start))
+    orders = unique_orders(in_window.select("order_id", "order_time"), t)
+    lines = unique_lines(t.order_items.repartition("order_id"), t)
     dishes = t.dishes.select("dish_id", "restaurant_id").filter(F.col("restaurant_id").isNotNull())
     restaurants = t.restaurants.select("restaurant_id", F.col("name").alias("restaurant_name"))
     q = line_quantity()

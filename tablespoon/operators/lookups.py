@@ -55,7 +55,7 @@ def orders_with_details(t: Tables) -> DataFrame:
 def order_details(t: Tables, order_ids: DataFrame | Iterable[int]) -> DataFrame:
     """Order header with the courier and time of the order's lowest-id delivery."""
     wanted = _ids(t, order_ids, "order_id")
-    orders = unique_orders(t.food_orders).join(wanted, "order_id", "left_semi")
+    orders = unique_orders(t.food_orders, t).join(wanted, "order_id", "left_semi")
     first_delivery = (
         t.deliveries.join(wanted, "order_id", "left_semi")
         .groupBy("order_id")
@@ -94,7 +94,7 @@ def order_details(t: Tables, order_ids: DataFrame | Iterable[int]) -> DataFrame:
 
 def order_lines_lookup(t: Tables, order_ids: DataFrame | Iterable[int]) -> DataFrame:
     wanted = _ids(t, order_ids, "order_id").distinct()
-    lines = unique_lines(t.order_items).join(wanted, "order_id", "left_semi")
+    lines = unique_lines(t.order_items, t).join(wanted, "order_id", "left_semi")
     return lines.join(dish_facts(t), "dish_id", "left").select(
         "order_id",
         "dish_id",
@@ -108,10 +108,9 @@ def order_lines_lookup(t: Tables, order_ids: DataFrame | Iterable[int]) -> DataF
 
 def customer_orders(t: Tables, customer_ids: DataFrame | Iterable[int]) -> DataFrame:
     wanted = _ids(t, customer_ids, "customer_id")
-    orders = unique_orders(
-        t.food_orders.select("order_id", "customer_id", "status_id", "order_time")
-    ).join(wanted, "customer_id", "left_semi")
-    totals = line_totals_per_order(t.order_items)
+    columns = t.food_orders.select("order_id", "customer_id", "status_id", "order_time")
+    orders = unique_orders(columns, t).join(wanted, "customer_id", "left_semi")
+    totals = line_totals_per_order(t.order_items, t)
     return (
         orders.join(totals, "order_id", "left")
         .join(F.broadcast(t.statuses), "status_id", "left")

@@ -87,7 +87,7 @@ def validate_dishes(t: Tables) -> DataFrame:
 
 
 def validate_orders(t: Tables, cut_to_midnight: bool = False) -> DataFrame:
-    orders = unique_orders(t.food_orders).select(
+    orders = unique_orders(t.food_orders, t).select(
         "order_id",
         "customer_id",
         "status_id",
@@ -307,7 +307,7 @@ def audit_orders(t: Tables) -> DataFrame:
     customers = t.customers.select("customer_id").distinct().withColumn("_c", F.lit(True))
     statuses = t.statuses.select("status_id").distinct().withColumn("_s", F.lit(True))
     orders = (
-        unique_orders(t.food_orders.select("order_id", "customer_id", "status_id"))
+        unique_orders(t.food_orders.select("order_id", "customer_id", "status_id"), t)
         .join(customers, "customer_id", "left")
         .join(F.broadcast(statuses), "status_id", "left")
         .select(
@@ -329,7 +329,7 @@ def audit_orders(t: Tables) -> DataFrame:
         )
     )
     lines = (
-        unique_lines(t.order_items)
+        unique_lines(t.order_items, t)
         .groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("line_count"))
     )

@@ -46,7 +46,7 @@ def total_orders(t: Tables) -> DataFrame:
 def orders_by_status(t: Tables) -> DataFrame:
     """Orders per known status name; unknown and NULL statuses are left out."""
     per_status = (
-        unique_orders(t.food_orders.select("order_id", "status_id"))
+        unique_orders(t.food_orders.select("order_id", "status_id"), t)
         .groupBy("status_id")
         .agg(F.count(F.lit(1)).alias("count"))
     )
@@ -65,7 +65,7 @@ def recent_orders_since(t: Tables, as_of: str | datetime | None) -> DataFrame:
 
 def orders_last_30_days(t: Tables, as_of: str | datetime | None = None) -> DataFrame:
     return (
-        unique_orders(recent_orders_since(t, as_of).select("order_id", "order_time"))
+        unique_orders(recent_orders_since(t, as_of).select("order_id", "order_time"), t)
         .groupBy(F.to_date("order_time").alias("date"))
         .agg(F.count(F.lit(1)).alias("count"))
         .orderBy("date")
@@ -75,7 +75,7 @@ def orders_last_30_days(t: Tables, as_of: str | datetime | None = None) -> DataF
 def popular_dishes(t: Tables, k: int = 5) -> DataFrame:
     """Dishes on the most order lines, grouped by id; quantities play no part."""
     lines = (
-        unique_lines(t.order_items)
+        unique_lines(t.order_items, t)
         .groupBy("dish_id")
         .agg(F.count(F.lit(1)).alias("order_count"))
     )
@@ -98,7 +98,7 @@ def restaurant_ratings(t: Tables, k: int = 5) -> DataFrame:
 
 def revenue_last_30_days(t: Tables, as_of: str | datetime | None = None) -> DataFrame:
     return (
-        unique_orders(recent_orders_since(t, as_of).select("order_id", "order_time", "total_amount"))
+        unique_orders(recent_orders_since(t, as_of).select("order_id", "order_time", "total_amount"), t)
         .groupBy(F.to_date("order_time").alias("date"))
         .agg(F.sum("total_amount").alias("revenue"))
         .orderBy("date")
@@ -107,8 +107,7 @@ def revenue_last_30_days(t: Tables, as_of: str | datetime | None = None) -> Data
 
 def average_order_value(t: Tables, as_of: str | datetime | None = None) -> DataFrame:
     return unique_orders(
-        recent_orders_since(t, as_of).select("order_id", "total_amount")
-    ).agg(mean_as_double("total_amount").alias("avg_order_value"))
+        recent_orders_since(t, as_of).select("order_id", "total_amount"), t).agg(mean_as_double("total_amount").alias("avg_order_value"))
 
 
 def customer_retention(t: Tables, as_of: str | datetime | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tablespoon.functions.expressions import as_of_datetime
 from tablespoon.operators import analytical, dashboard, detailed, statistical
+from tablespoon.operators.common import unique_lines, unique_orders
 from tablespoon.sources.concurrent import run_all
 from tablespoon.sources.csv_export import write_csv
 from tablespoon.sources.snapshot import write_table
@@ -67,6 +68,16 @@ def report_pack(t: Tables, pack: str = "full", as_of: str | datetime | None = No
     return {name: report(t, moment) for name, report in PACKS[pack].items()}
 
 
+def deduplicate_once(t: Tables, folder: str) -> Tables:
+    """Write orders and order lines once without their copies and mark them clean,
+    so the pack's reports skip their own de-duplication shuffles."""
+    orders = write_table(unique_orders(t.food_orders, t), folder, "food_orders")
+    lines = write_table(unique_lines(t.order_items, t), folder, "order_items")
+    return t.replace(
+        food_orders=t.spark.read.parquet(orders), order_items=t.spark.read.parquet(lines)
+    ).mark_clean("food_orders", "order_items")
+
+
 def write_report_pack(
     t: Tables, dest: str, pack: str = "full", as_of: str | datetime | None = None
 ) -> DataFrame:
@@ -76,6 +87,7 @@ def write_report_pack(
     read those files back instead of recomputing the report.
     """
     spark = t.spark
+    t = deduplicate_once(t, f"{dest}/conformed")
 
     def write_one(name: str, df: DataFrame) -> tuple[str, int]:
         path = write_table(df, f"{dest}/tables", name)

@@ -50,11 +50,15 @@ class Tables(Mapping[str, DataFrame]):
         spark: SparkSession,
         frames: Mapping[str, DataFrame] | None = None,
         folder: str | None = None,
+        clean: Iterable[str] = (),
     ) -> None:
         self.spark = spark
         self.folder = folder
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._exists: dict[str, bool] = {}
+        # Tables known to hold no exact copies (a conformed snapshot, say): the
+        # operators then skip their de-duplication shuffle for them.
+        self.clean: frozenset[str] = frozenset(clean)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Tables:
@@ -96,9 +100,18 @@ class Tables(Mapping[str, DataFrame]):
 
     def replace(self, **frames: DataFrame) -> Tables:
         merged = {**self._frames, **frames}
-        out = Tables(self.spark, merged, self.folder)
+        out = Tables(self.spark, merged, self.folder, self.clean - set(frames))
         out._exists = dict(self._exists)
         return out
 
+    def mark_clean(self, *names: str) -> Tables:
+        """The same bundle, with ``names`` declared free of exact copies."""
+        out = Tables(self.spark, self._frames, self.folder, self.clean | set(names))
+        out._exists = dict(self._exists)
+        return out
+
+    def is_clean(self, name: str) -> bool:
+        return name in self.clean
+
     def only(self, names: Iterable[str]) -> Tables:
-        return Tables(self.spark, {n: self[n] for n in names})
+        return Tables(self.spark, {n: self[n] for n in names}, clean=self.clean & set(names))

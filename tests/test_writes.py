@@ -276,3 +276,16 @@ def test_update_records_sets_supplied_fields_including_null(spark):
     rows = {r.courier_id: r for r in new.couriers.collect()}
     assert (rows[1].car_model, rows[1].is_active, rows[1].rating) == (None, False, Decimal("4.00"))
     assert (rows[2].car_model, rows[2].is_active) == ("Demo", False)
+
+
+def test_reports_on_a_clean_snapshot_equal_reports_on_raw_tables(spark, odd_dir):
+    from tablespoon.plans import report_pack
+
+    raw = Tables.from_folder(spark, odd_dir)
+    clean = report_pack.deduplicate_once(raw, new_run_folder(spark, "clean-test"))
+    assert clean.is_clean("food_orders") and clean.is_clean("order_items")
+    assert not clean.replace(food_orders=raw.food_orders).is_clean("food_orders")
+    for name in report_pack.PACKS["full"]:
+        a = report_pack.report_pack(raw)[name]
+        b = report_pack.report_pack(clean)[name]
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
