@@ -90,10 +90,18 @@ def _conform(df: DataFrame, name: str) -> DataFrame:
 def seed_reference_data(t: Tables) -> tuple[DataFrame, Tables]:
     """Load the seed bundle; returns rows added per table and the new bundle."""
     spark = t.spark
-    statuses = _frame(
-        t, "statuses", [(str(i), n) for i, n in SEED_STATUSES], ["status_id", "status_name"]
-    )
-    new_statuses = statuses.join(t.statuses.select("status_id"), "status_id", "left_anti")
+    seed_ids = [i for i, _ in SEED_STATUSES]
+    # At most six ids come back: the seed ids that are already present.
+    present = {
+        r.status_id
+        for r in t.statuses.filter(F.col("status_id").isin(seed_ids))
+        .select("status_id")
+        .distinct()
+        .collect()
+    }
+    missing = [(str(i), n) for i, n in SEED_STATUSES if i not in present]
+    new_statuses = _frame(t, "statuses", missing, ["status_id", "status_name"])
+    counts = {"statuses": len(missing)}
 
     name = SEED_RESTAURANT[0]
     existing = t.restaurants.filter(F.col("name") == name).agg(F.min("restaurant_id")).first()[0]
@@ -108,8 +116,10 @@ def seed_reference_data(t: Tables) -> tuple[DataFrame, Tables]:
     else:
         restaurant_id = int(existing)
         new_restaurants = spark.createDataFrame([], SPECS["restaurants"].schema)
+    counts["restaurants"] = 0 if existing is not None else 1
 
     has_menu = t.dishes.filter(F.col("restaurant_id") == restaurant_id).limit(1).count() > 0
+    counts["dishes"] = 0 if has_menu else len(SEED_DISHES)
     if has_menu:
         new_dishes = spark.createDataFrame([], SPECS["dishes"].schema)
     else:
@@ -127,7 +137,9 @@ def seed_reference_data(t: Tables) -> tuple[DataFrame, Tables]:
 
     def if_empty(table: str, rows: list[tuple], columns: list[str], key: str) -> DataFrame:
         if t[table].limit(1).count() > 0:
+            counts[table] = 0
             return spark.createDataFrame([], SPECS[table].schema)
+        counts[table] = len(rows)
         text_rows = [(str(i),) + tuple(_text(v) for v in r) for i, r in enumerate(rows)]
         base = _frame(t, table, text_rows, ["_seq"] + columns)
         return assign_dense_keys(base, ["_seq"], 0, key).drop("_seq")
@@ -149,7 +161,8 @@ def seed_reference_data(t: Tables) -> tuple[DataFrame, Tables]:
         "couriers": new_couriers,
     }
     added = {k: _conform(v, k) for k, v in added.items()}
-    counts = [(k, v.count()) for k, v in added.items()]
-    outcome = spark.createDataFrame(counts, "table_name string, rows_added bigint")
+    outcome = spark.createDataFrame(
+        [(k, counts[k]) for k in SEEDED_TABLES], "table_name string, rows_added bigint"
+    )
     new = t.replace(**{k: _conform(t[k], k).unionByName(v) for k, v in added.items()})
     return outcome, new
