@@ -289,3 +289,21 @@ def test_reports_on_a_clean_snapshot_equal_reports_on_raw_tables(spark, odd_dir)
         a = report_pack.report_pack(raw)[name]
         b = report_pack.report_pack(clean)[name]
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_bootstrap_and_audit_with_missing_tables(spark, tmp_path, small_dir):
+    source = str(tmp_path / "two-tables")
+    for name in ("statuses", "customers"):
+        spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).write.parquet(
+            f"{source}/{name}.parquet"
+        )
+    counts = {r.table_name: r.row_count for r in jobs.bootstrap_snapshot(spark, source).collect()}
+    customers = spark.read.parquet(os.path.join(small_dir, "customers.parquet")).distinct().count()
+    assert counts == {
+        "statuses": 6, "customers": customers, "restaurants": 1, "dishes": 10, "couriers": 2,
+        "food_orders": 0, "order_items": 0, "deliveries": 0, "reviews": 0,
+    }
+    summary = jobs.data_quality_audit(spark, source)
+    missing = {r.table_name for r in summary.filter("check = 'missing_table'").collect()}
+    assert missing == {"restaurants", "dishes", "couriers", "food_orders", "order_items",
+                       "deliveries", "reviews"}
