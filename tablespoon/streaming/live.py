@@ -28,9 +28,9 @@ from tablespoon.operators import dashboard
 from tablespoon.operators.intake import CART_OPS, normalized_op
 from tablespoon.sources.tables import Tables
 from tablespoon.streaming.sinks import (
+    compact_log,
+    current_from_log,
     latest_epoch,
-    latest_per_key,
-    read_epochs,
     start,
     stream_table,
     write_epoch,
@@ -149,15 +149,19 @@ def current_top_dishes(spark: SparkSession, t: Tables, sinks: LiveSinks, k: int
     return rows.orderBy(F.col("total_quantity").desc(), "dish_id")
 
 
+CART_KEYS = ["cart_id", "dish_id"]
+
+
 def current_cart_contents(spark: SparkSession, sinks: LiveSinks) -> DataFrame:
-    rows = read_epochs(spark, sinks.sink("cart_contents"))
-    if rows is None:
+    current = current_from_log(spark, sinks.sink("cart_contents"), CART_KEYS)
+    if current is None:
         return spark.createDataFrame([], "cart_id bigint, dish_id bigint, quantity int")
-    return (
-        latest_per_key(rows, ["cart_id", "dish_id"])
-        .filter(F.col("op") == "add")
-        .select("cart_id", "dish_id", "quantity")
-    )
+    return current.filter(F.col("op") == "add").select("cart_id", "dish_id", "quantity")
+
+
+def compact_cart_contents(spark: SparkSession, sinks: LiveSinks) -> int | None:
+    """Fold the basket log written so far; run it now and then beside the stream."""
+    return compact_log(spark, sinks.sink("cart_contents"), CART_KEYS)
 
 
 def current_order_statistics(spark: SparkSession, t: Tables, sinks: LiveSinks) -> DataFrame:

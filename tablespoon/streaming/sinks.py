@@ -82,3 +82,49 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .filter(F.col("_rank") == 1)
         .drop("_rank", "epoch")
     )
+
+
+def _bases_folder(sink: str) -> str:
+    return f"{sink}_compacted"
+
+
+def compact_log(spark: SparkSession, sink: str, keys: Sequence[str]) -> int | None:
+    """Fold an update-mode log into a base holding the newest row of every key.
+
+    The base for epochs up to N is written to its own folder; the epoch folders
+    stay where they are. Readers then take the newest base plus the epochs after
+    it, so reading stays proportional to the number of keys, not to the length of
+    the stream. Returns N, or None when there is nothing to fold.
+    """
+    current = _log_rows(spark, sink)
+    if current is None:
+        return None
+    upto = current.agg(F.max("epoch")).first()[0]
+    newest = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
+    folded = (
+        current.filter(F.col("epoch") <= upto)
+        .withColumn("_rank", F.row_number().over(newest))
+        .filter(F.col("_rank") == 1)
+        .drop("_rank")
+    )
+    folded.write.mode("overwrite").parquet(f"{_bases_folder(sink)}/upto={upto}")
+    return upto
+
+
+def _log_rows(spark: SparkSession, sink: str) -> DataFrame | None:
+    """Rows of the newest base (if any) and of every epoch after it, with their epoch."""
+    epochs = read_epochs(spark, sink)
+    if epochs is None:
+        return None
+    bases = read_epochs(spark, _bases_folder(sink))
+    if bases is None:
+        return epochs
+    upto = bases.agg(F.max("upto")).first()[0]
+    base = bases.filter(F.col("upto") == upto).drop("upto")
+    return base.unionByName(epochs.filter(F.col("epoch") > upto))
+
+
+def current_from_log(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame | None:
+    """The newest row of every key of an update-mode log, using its compacted base."""
+    rows = _log_rows(spark, sink)
+    return None if rows is None else latest_per_key(rows, keys)

@@ -65,6 +65,8 @@ def test_cart_contents_survive_a_restart(spark, small_dir):
         live.start_cart_contents(stream, sinks, available_now=True).awaitTermination()
 
     drain()
+    folded = live.compact_cart_contents(spark, sinks)
+    assert folded is not None
     # Later files carry the rest, late events, and copies of earlier ones.
     second.unionByName(first.limit(50)).write.mode("append").parquet(f"{root}/in/cart_events.parquet")
     drain()
