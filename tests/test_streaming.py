@@ -94,3 +94,31 @@ def test_stream_intake_equals_batch_and_ignores_resends(spark, small_dir):
     assert len(ids) == len(set(ids)) and min(ids) > base
     orders = stream_intake.created_rows(spark, f"{root}/work", "food_orders")
     assert orders.count() == len(ids)
+
+
+def test_counts_survive_a_restart_without_double_counting(spark, odd_dir):
+    root = new_run_folder(spark, "stream-test")
+    t = Tables.from_folder(spark, odd_dir)
+    orders = spark.read.parquet(os.path.join(odd_dir, "food_orders.parquet"))
+    items = spark.read.parquet(os.path.join(odd_dir, "order_items.parquet"))
+    first_o, second_o = orders.randomSplit([0.5, 0.5], seed=5)
+    first_i, second_i = items.randomSplit([0.5, 0.5], seed=5)
+    first_o.write.parquet(f"{root}/in/food_orders.parquet")
+    first_i.write.parquet(f"{root}/in/order_items.parquet")
+    sinks = live.LiveSinks(f"{root}/work")
+
+    def drain():
+        o = stream_table(spark, f"{root}/in", "food_orders", max_files_per_trigger=1)
+        i = stream_table(spark, f"{root}/in", "order_items", max_files_per_trigger=1)
+        live.start_status_counts(t, o, sinks, available_now=True).awaitTermination()
+        live.start_top_dishes(t, i, sinks, available_now=True).awaitTermination()
+
+    drain()
+    # The rest arrives after the restart, with copies of rows already counted.
+    second_o.unionByName(first_o.limit(40)).write.mode("append").parquet(f"{root}/in/food_orders.parquet")
+    second_i.unionByName(first_i.limit(40)).write.mode("append").parquet(f"{root}/in/order_items.parquet")
+    drain()
+    got = sorted(rows_of_spark(live.current_status_counts(spark, sinks)))
+    assert got == sorted(rows_of_spark(statistical.orders_by_status(t)))
+    top = rows_of_spark(live.current_top_dishes(spark, t, sinks))
+    assert top == rows_of_spark(dashboard.top_dishes_by_quantity(t))
