@@ -20,7 +20,7 @@ def spark():
         conf={"spark.driver.memory": "8g"},
     )
     session.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    ensure_checkpoint_dir(session, lambda: tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
 
