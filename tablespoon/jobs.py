@@ -312,7 +312,7 @@ def order_intake(spark: SparkSession, folder: str) -> DataFrame:
     out = _run(spark, "order_intake")
     order_base, delivery_base = intake.key_bases(t)
     outcome = write_result(
-        spark, intake.judge_order_requests(t, t.order_requests, order_base), out, "outcome"
+        spark, intake.evaluate_order_requests(t, t.order_requests, order_base), out, "outcome"
     )
     requests = unique_requests(t.order_requests)
     new = intake.append_accepted(
@@ -327,13 +327,13 @@ def cart_checkout(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     out = _run(spark, "cart_checkout")
     order_base, delivery_base = intake.key_bases(t)
-    judged = write_result(spark, intake.judge_carts(t, t.cart_events, order_base), out, "judged")
+    evaluated = write_result(spark, intake.evaluate_carts(t, t.cart_events, order_base), out, "evaluated")
     new = intake.append_accepted(
-        t, judged, intake.cart_heads(t.cart_events), intake.cart_lines(t.cart_events),
+        t, evaluated, intake.cart_heads(t.cart_events), intake.cart_lines(t.cart_events),
         "cart_id", order_base, delivery_base,
     )
     write_snapshot(new, f"{out}/snapshot", ("food_orders", "order_items", "deliveries"))
-    return judged.select(*intake.CART_OUTCOME_COLUMNS)
+    return evaluated.select(*intake.CART_OUTCOME_COLUMNS)
 
 
 def assign_couriers(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,12 +110,12 @@ def insert_records(t: Tables, table: str, rows: DataFrame) -> tuple[DataFrame, T
     reasons = F.array_compact(
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks])
     )
-    judged = shaped.withColumn("reasons", reasons).withColumn("ok", F.size("reasons") == 0)
-    accepted = judged.filter("ok")
+    evaluated = shaped.withColumn("reasons", reasons).withColumn("ok", F.size("reasons") == 0)
+    accepted = evaluated.filter("ok")
     if generated:
         base = int(t[table].agg(F.max(key)).first()[0] or 0)
         accepted = assign_dense_keys(accepted, ["row_ref"], base, key)
-    outcome = judged.select("row_ref", "ok", "reasons").join(
+    outcome = evaluated.select("row_ref", "ok", "reasons").join(
         accepted.select("row_ref", F.col(key).alias("new_key")), "row_ref", "left"
     )
     new_rows = accepted.select(*spec.columns)

@@ -2,7 +2,7 @@
 
 Requests are de-duplicated by request_id in streaming state, so a resend in a
 later micro-batch is dropped before it reaches the intake. Each micro-batch is
-judged with the batch intake rules against the static customers, dishes and
+evaluated with the batch intake rules against the static customers, dishes and
 couriers, and its outcome, orders, lines and deliveries are written to folders
 named after the epoch. New ids continue above the largest id of the snapshot
 and of all earlier epochs; an epoch replayed after a crash sees the same earlier
@@ -49,9 +49,9 @@ def start_order_intake(
         order_base, delivery_base = _bases(
             spark, sink("id_marks"), epoch, (order_floor, delivery_floor)
         )
-        # The batch is read twice (judging, then building rows); keep it in memory.
+        # The batch is read twice (evaluating, then building rows); keep it in memory.
         batch = batch.persist()
-        outcome_df = intake.judge_order_requests(t, batch, order_base)
+        outcome_df = intake.evaluate_order_requests(t, batch, order_base)
         write_epoch(outcome_df, sink("outcome"), epoch)
         outcome = spark.read.parquet(epoch_path(sink("outcome"), epoch))
         empty = t.replace(
