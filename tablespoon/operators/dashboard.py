@@ -133,6 +133,7 @@ def recent_orders(t: Tables, k: int = 10) -> DataFrame:
         result = survivors.orderBy(*newest).limit(k).select(
             "order_id", "customer_name", "status_name", "order_time", "total_amount"
         )
+        # The candidates are counted only when too few survive (rare: orphans are few).
         if k <= 0 or survivors.count() >= k or candidates.count() < m:
             return result
         m *= 4
