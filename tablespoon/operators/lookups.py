@@ -59,10 +59,12 @@ def order_details(t: Tables, order_ids: DataFrame | Iterable[int]) -> DataFrame:
     first_delivery = (
         t.deliveries.join(wanted, "order_id", "left_semi")
         .groupBy("order_id")
+        # Two scalar min_by over the same unique ordering pick the same delivery
+        # and keep the aggregate hash-based (a struct value would force a sort).
         .agg(
-            F.min_by(F.struct("courier_id", "delivery_time"), F.col("delivery_id")).alias("d")
+            F.min_by("courier_id", "delivery_id").alias("courier_id"),
+            F.min_by("delivery_time", "delivery_id").alias("delivery_time"),
         )
-        .select("order_id", "d.courier_id", "d.delivery_time")
     )
     customers = t.customers.select(
         "customer_id",
