@@ -66,8 +66,10 @@ def cart_state_stream(events: DataFrame) -> DataFrame:
     return (
         events.filter(F.col("dish_id").isNotNull() & op.isin(*CART_OPS))
         .groupBy("cart_id", "dish_id")
-        .agg(F.max_by(F.struct(op.alias("op"), F.col("quantity")), F.col("seq")).alias("last"))
-        .select("cart_id", "dish_id", F.col("last.op").alias("op"), F.col("last.quantity").alias("quantity"))
+        .agg(
+            F.max_by(op == "add", F.col("seq")).alias("added"),
+            F.max_by("quantity", "seq").alias("quantity"),
+        )
     )
 
 
@@ -156,7 +158,7 @@ def current_cart_contents(spark: SparkSession, sinks: LiveSinks) -> DataFrame:
     current = current_from_log(spark, sinks.sink("cart_contents"), CART_KEYS)
     if current is None:
         return spark.createDataFrame([], "cart_id bigint, dish_id bigint, quantity int")
-    return current.filter(F.col("op") == "add").select("cart_id", "dish_id", "quantity")
+    return current.filter(F.col("added")).select("cart_id", "dish_id", "quantity")
 
 
 def compact_cart_contents(spark: SparkSession, sinks: LiveSinks) -> int | None:
