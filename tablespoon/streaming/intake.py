@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablespoon.operators import intake
+from tablespoon.sources.concurrent import run_all
 from tablespoon.sources.tables import Tables
 from tablespoon.streaming.sinks import epoch_path, read_epochs, start, write_epoch
 
@@ -63,8 +64,12 @@ def start_order_intake(
             empty, outcome, intake.request_heads(batch), intake.request_lines(batch),
             "request_id", order_base, delivery_base,
         )
-        for name in ("food_orders", "order_items", "deliveries"):
-            write_epoch(new[name], sink(name), epoch)
+        run_all(
+            [
+                lambda n=n: write_epoch(new[n], sink(n), epoch)
+                for n in ("food_orders", "order_items", "deliveries")
+            ]
+        )
         created = outcome.filter("ok").agg(F.count(F.lit(1)).alias("n")).first()["n"]
         marks = spark.createDataFrame(
             [(order_base + created, delivery_base + created)], "order_id long, delivery_id long"
