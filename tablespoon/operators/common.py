@@ -34,8 +34,10 @@ def unique_orders(orders: DataFrame, t: Tables | None = None) -> DataFrame:
 
 
 def unique_requests(requests: DataFrame) -> DataFrame:
-    """Order requests once each: a resend repeats its request exactly."""
-    return one_row_per_key(requests, "request_id")
+    """Order requests once each. A resend repeats its request exactly, so removing
+    exact copies leaves one row per request_id, with a hash aggregate (the max of
+    the items array would need a sort-based one)."""
+    return requests.distinct()
 
 
 def unique_lines(items: DataFrame, t: Tables | None = None) -> DataFrame:
