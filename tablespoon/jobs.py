@@ -327,7 +327,9 @@ def cart_checkout(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     out = _run(spark, "cart_checkout")
     order_base, delivery_base = intake.key_bases(t)
-    evaluated = write_result(spark, intake.evaluate_carts(t, t.cart_events, order_base), out, "evaluated")
+    evaluated = write_result(
+        spark, intake.evaluate_carts(t, t.cart_events, order_base), out, "evaluated"
+    )
     new = intake.append_accepted(
         t, evaluated, intake.cart_heads(t.cart_events), intake.cart_lines(t.cart_events),
         "cart_id", order_base, delivery_base,
