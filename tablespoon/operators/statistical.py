@@ -106,8 +106,8 @@ def revenue_last_30_days(t: Tables, as_of: str | datetime | None = None) -> Data
 
 
 def average_order_value(t: Tables, as_of: str | datetime | None = None) -> DataFrame:
-    return unique_orders(
-        recent_orders_since(t, as_of).select("order_id", "total_amount"), t).agg(mean_as_double("total_amount").alias("avg_order_value"))
+    recent = recent_orders_since(t, as_of).select("order_id", "total_amount")
+    return unique_orders(recent, t).agg(mean_as_double("total_amount").alias("avg_order_value"))
 
 
 def customer_retention(t: Tables, as_of: str | datetime | None = None) -> DataFrame:
