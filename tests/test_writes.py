@@ -7,6 +7,7 @@ import os
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablespoon import jobs
@@ -307,3 +308,39 @@ def test_bootstrap_and_audit_with_missing_tables(spark, tmp_path, small_dir):
     missing = {r.table_name for r in summary.filter("check = 'missing_table'").collect()}
     assert missing == {"restaurants", "dishes", "couriers", "food_orders", "order_items",
                        "deliveries", "reviews"}
+
+
+def test_insert_records_checks_fields_references_and_unique_keys(spark):
+    from tablespoon.operators import inserts
+
+    t = bundle(
+        spark,
+        restaurants=[(4, "R", "a", None, None, None)],
+        dishes=[(9, 4, "Суп", None, "10", True)],
+    )
+    rows = spark.createDataFrame(
+        [(1, 4, "  Хлеб ", "5"), (2, 77, "Каша", "10"), (3, 4, "   ", "10"), (4, None, "Чай", "01:00")],
+        "row_ref long, restaurant_id long, name string, cooking_time string",
+    )
+    outcome, new = inserts.insert_records(t, "dishes", rows)
+    got = {r.row_ref: (r.ok, r.reasons, r.new_key) for r in outcome.collect()}
+    assert got[1] == (True, [], 10)
+    assert got[2] == (False, ["unknown restaurant_id"], None)
+    assert got[3] == (False, ["missing name"], None)
+    assert got[4] == (False, ["missing restaurant_id"], None)
+    added = new.dishes.filter("dish_id = 10").first()
+    assert (added.name, added.cooking_time) == ("Хлеб", "5")
+
+
+@pytest.mark.parametrize("kind", ["orders", "customers", "deliveries"])
+@pytest.mark.parametrize("period", ["all", "month", "week"])
+def test_period_analysis_runs_for_every_choice(spark, small_dir, kind, period):
+    from tablespoon.operators import lookups
+
+    t = Tables.from_folder(spark, small_dir)
+    df = lookups.period_analysis(t, kind=kind, period=period)
+    rows = df.collect()
+    if kind == "orders":
+        assert len(rows) == 1
+    if kind == "orders" and period == "all":
+        assert rows[0].total_orders == t.food_orders.select("order_id").distinct().count()
