@@ -103,3 +103,12 @@ def test_courier_delay_percentiles_against_exact_ranks(spark, small_dir):
             rank = max(1, math.ceil(p * n))
             near = values[max(0, rank - 2): min(n, rank + 1)]
             assert value in near
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir", "medium_dir"])
+def test_approx_retention_is_within_five_percent(spark, request, which):
+    folder = request.getfixturevalue(which)
+    approx = jobs.approx_customer_retention(spark, folder).first()
+    exact = jobs.customer_retention(spark, folder).first()
+    for field in ("total_customers", "active_customers"):
+        assert abs(approx[field] - exact[field]) <= 0.05 * exact[field]
