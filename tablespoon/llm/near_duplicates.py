@@ -72,13 +72,14 @@ def _sketches(width: int, n_keys: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(first, len(sets)),
+                        batch.column("text_key").slice(first, len(sets)),
                         pa.array(sizes, pa.int64()),
                         pa.array([int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
                         pa.array([int(mix(~s).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
                         pa.ListArray.from_arrays(ends, np.concatenate(keys).view(np.int64)),
                         pa.array(bins, pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "keys", "bins"],
+                    ["doc_id", "text_key", "n_shingles", "set_a", "set_b", "keys", "bins"],
                 )
 
     return run
@@ -187,7 +188,7 @@ def _links(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
+    """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``text_key``, a hash of the text.
 
     ``docs`` needs ``doc_id`` (integer) and ``text``; other columns are ignored. Two
     texts link when 100 * intersection >= percent * union of their distinct shingles.
@@ -197,8 +198,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     gets the smallest id of its group if it has equal texts in it, else null. Repeated
     rows stay, each with the same result.
     """
-    schema = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, bins binary"
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    schema = "doc_id long, text_key long, n_shingles long, set_a long, set_b long, keys array<long>, bins binary"
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("text_key"))
     sketches = stored(docs.mapInArrow(_sketches(width, key_count(percent)), schema), "sketches")
     distinct = (
         sketches.where("n_shingles > 0 and doc_id is not null")
@@ -226,4 +227,18 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         "doc_id",
         "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"),
+        "text_key",
     )
+
+
+def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that stand for their group of near duplicates, columns unchanged.
+
+    The document with the smallest id stays, once if its row is repeated. Rows without an id stay
+    if no document with an id has an equal text.
+    """
+    heads = near_duplicate_groups(docs, width, percent).where("component_id is null or doc_id = component_id")
+    heads = heads.select(F.col("doc_id").alias("head"), "text_key").distinct()
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    same = keyed["doc_id"].eqNullSafe(heads["head"]) & (keyed["text_key"] == heads["text_key"])
+    return keyed.join(heads, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).drop("text_key")

@@ -82,3 +82,8 @@ def assign_shards(docs: DataFrame, weights: Sequence[float] = (1.0,) * 8) -> Dat
             "grown_shard",
         )
     )
+
+
+def with_shard(docs: DataFrame, weights: Sequence[float] = (1.0,) * 8) -> DataFrame:
+    """The rows of ``docs`` (``doc_id``, ``text``) with their ``shard``; no row moves for it."""
+    return docs.withColumn("shard", rendezvous_shard(record_key(), weights))

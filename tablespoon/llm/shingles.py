@@ -56,12 +56,17 @@ def row_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in reading order, and the number of words of each row."""
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _BLANK
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in reading order, and the number of words of each row.
+
+    ``between`` tells for each of the 256 bytes whether it stands between words.
+    """
     n = len(data)
     if not n:
         return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets) - 1, dtype=np.int64)
-    blank = _BLANK[data]
+    blank = between[data]
     edge = np.zeros(n + 1, dtype=bool)
     edge[offsets] = True
     after_blank = np.concatenate(([True], blank[:-1])) | edge[:-1]

@@ -2,7 +2,7 @@ import random
 import re
 
 from tablespoon.llm.components import connected_components
-from tablespoon.llm.near_duplicates import near_duplicate_groups
+from tablespoon.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 
 SCHEMA = "doc_id long, text string, component_id string"
 
@@ -52,7 +52,7 @@ def test_groups_equal_brute_force(spark):
     rows = made_up_texts(5)
     docs = spark.createDataFrame(rows, SCHEMA)
     for width, percent in ((3, 90), (5, 80)):
-        got = {tuple(r) for r in near_duplicate_groups(docs, width, percent).collect()}
+        got = {tuple(r)[:3] for r in near_duplicate_groups(docs, width, percent).collect()}
         assert got == brute_force(rows, width, percent)
 
 
@@ -65,18 +65,25 @@ def test_large_family_is_joined_in_blocks(spark):
         for _ in range(rng.randrange(6)):
             copy[rng.randrange(150)] = f"x{rng.randrange(10**6)}"
         rows.append((i, " ".join(copy), None))
-    got = {tuple(r) for r in near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), 3, 90).collect()}
+    got = {tuple(r)[:3] for r in near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), 3, 90).collect()}
     assert got == brute_force(rows, 3, 90)
 
 
 def test_rows_without_id_and_repeated_rows(spark):
     rows = [(None, "a b c d", None), (4, "a b c d", None), (4, "a b c d", None), (None, None, None), (None, "x", None)]
     got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), 3, 90).collect()
-    assert sorted(map(tuple, got), key=str) == sorted(
+    assert sorted((tuple(r)[:3] for r in got), key=str) == sorted(
         [(None, 2, 4), (4, 2, 4), (4, 2, 4), (None, 0, None), (None, 1, None)], key=str
     )
 
 
+def test_one_of_each_group(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(9, text, "a"), (4, text + " x", "b"), (4, text + " x", "b"), (None, text, "c"), (None, "own", "d"), (7, "", "e"), (8, None, "f")]
+    got = one_of_each_group(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(r["component_id"] for r in got) == ["b", "d", "e", "f"]
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).collect() == []
 
