@@ -49,7 +49,7 @@ def _group_keys(shingles: np.ndarray, orders: np.ndarray) -> np.ndarray:
             ranked = np.partition(ranked, _SMALLEST - 1)[:_SMALLEST]
         keys.append(mix(ranked).sum(dtype=np.uint64) ^ order)
         if len(shingles) <= _SHORT_SET:
-            keys.append(mix(ranked.min() + order))
+            keys.append(mix(ranked.min(keepdims=True) + order)[0])
     return np.array(keys, dtype=np.uint64)
 
 
