@@ -102,7 +102,7 @@ def mixing_plan(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most_cop
         .where("before <= left and before + words > left")
         .select("source", "slice", "before")
     )
-    in_slice = Window.partitionBy("source").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    in_slice = Window.partitionBy("source", "slice").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     # The document on the cut is taken if that brings the words nearer to the target.
     cuts = (
         placed.alias("s")
