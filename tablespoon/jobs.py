@@ -8,6 +8,8 @@ before they return, and return the outcome table read back from what they wrote.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablespoon.operators import (
@@ -31,7 +33,7 @@ from tablespoon.session import new_run_folder
 from tablespoon.sources import csv_export
 from tablespoon.sources.concurrent import run_all
 from tablespoon.sources.snapshot import write_result, write_snapshot, write_table
-from tablespoon.sources.tables import Tables, table_path
+from tablespoon.sources.tables import Tables, table_exists, table_path
 from tablespoon.streaming import intake as stream_intake
 from tablespoon.streaming import live
 from tablespoon.streaming import sinks as sink_io
@@ -308,11 +310,19 @@ def export_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of every request. The snapshot keeps it beside the tables, so a run on that
+    snapshot creates no second order for a request."""
     t = _tables(spark, folder)
     out = _run(spark, "order_intake")
     order_base, delivery_base = intake.key_bases(t)
+    handled = None
+    if table_exists(spark, folder, intake.HANDLED):
+        handled = spark.read.parquet(table_path(folder, intake.HANDLED))
     outcome = write_result(
-        spark, intake.evaluate_order_requests(t, t.order_requests, order_base), out, "outcome"
+        spark,
+        intake.evaluate_order_requests(t, t.order_requests, order_base, handled),
+        out,
+        "outcome",
     )
     requests = unique_requests(t.order_requests)
     new = intake.append_accepted(
@@ -320,7 +330,8 @@ def order_intake(spark: SparkSession, folder: str) -> DataFrame:
         "request_id", order_base, delivery_base,
     )
     write_snapshot(new, f"{out}/snapshot", ("food_orders", "order_items", "deliveries"))
-    return outcome
+    outcomes = outcome if handled is None else handled.unionByName(outcome)
+    return write_result(spark, outcomes, f"{out}/snapshot", intake.HANDLED)
 
 
 def cart_checkout(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,10 +377,9 @@ def _delete_job(spark, folder, label, operator, table, changed):
     t = _tables(spark, folder)
     out = _run(spark, label)
     requests = deletes.delete_requests(t, table).select("record_id")
-    outcome, new = operator(t, requests)
-    stored = write_result(spark, outcome, out, "outcome")
+    outcome, new = operator(t, requests, lambda rows: write_result(spark, rows, out, "outcome"))
     write_snapshot(new, f"{out}/snapshot", changed)
-    return stored
+    return outcome
 
 
 def delete_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -405,7 +415,12 @@ def delete_couriers(spark: SparkSession, folder: str) -> DataFrame:
 def apply_record_deletes(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     out = _run(spark, "apply_record_deletes")
-    outcome, new = deletes.apply_record_deletes(t, deletes.delete_requests(t))
+    steps = itertools.count()
+    outcome, new = deletes.apply_record_deletes(
+        t,
+        deletes.delete_requests(t),
+        lambda rows: write_result(spark, rows, f"{out}/decided", f"step_{next(steps)}"),
+    )
     stored = write_result(spark, outcome, out, "outcome")
     write_snapshot(new, f"{out}/snapshot", CORE_TABLES)
     return stored

@@ -23,17 +23,28 @@ from tablespoon.streaming.sinks import epoch_path, read_epochs, start, write_epo
 OUTPUT_TABLES = ("outcome", "food_orders", "order_items", "deliveries")
 
 
-def _bases(spark: SparkSession, marks: str, epoch: int, floor: tuple[int, int]) -> tuple[int, int]:
-    """Largest order and delivery ids after the previous epoch.
+_IDS = "order_id long, delivery_id long"
 
-    Every epoch ends by writing a one-row marker with the largest ids so far, and
-    epoch ids are consecutive, so only epoch - 1's marker is read, however long the
-    stream has run.
+
+def _bases(
+    spark: SparkSession, starts: str, marks: str, epoch: int, floor: tuple[int, int]
+) -> tuple[int, int]:
+    """Largest order and delivery ids before this epoch's own.
+
+    They are the larger of the snapshot's and of those that the previous epoch ended
+    with, so ids also stay new when the stream restarts on a grown snapshot. The
+    result is stored before anything else of the epoch: a replay finds it and issues
+    the same ids. One earlier marker is read, however long the stream has run.
     """
-    if epoch == 0:
-        return floor
-    row = spark.read.parquet(epoch_path(marks, epoch - 1)).first()
-    return int(row["order_id"]), int(row["delivery_id"])
+    replayed = read_epochs(spark, epoch_path(starts, epoch))
+    row = replayed.first() if replayed is not None else None
+    if row is not None:
+        return int(row["order_id"]), int(row["delivery_id"])
+    if epoch:
+        last = spark.read.parquet(epoch_path(marks, epoch - 1)).first()
+        floor = max(floor[0], int(last["order_id"])), max(floor[1], int(last["delivery_id"]))
+    write_epoch(spark.createDataFrame([floor], _IDS), starts, epoch)
+    return floor
 
 
 def start_order_intake(
@@ -48,7 +59,7 @@ def start_order_intake(
 
     def process(batch: DataFrame, epoch: int) -> None:
         order_base, delivery_base = _bases(
-            spark, sink("id_marks"), epoch, (order_floor, delivery_floor)
+            spark, sink("id_starts"), sink("id_marks"), epoch, (order_floor, delivery_floor)
         )
         # The batch is read twice (evaluating, then building rows); keep it in memory.
         batch = batch.persist()
@@ -72,7 +83,7 @@ def start_order_intake(
         )
         created = outcome.filter("ok").agg(F.count(F.lit(1)).alias("n")).first()["n"]
         marks = spark.createDataFrame(
-            [(order_base + created, delivery_base + created)], "order_id long, delivery_id long"
+            [(order_base + created, delivery_base + created)], _IDS
         )
         write_epoch(marks, sink("id_marks"), epoch)
         batch.unpersist()

@@ -34,6 +34,7 @@ from tablespoon.streaming.sinks import (
     start,
     stream_table,
     write_epoch,
+    write_state,
 )
 
 
@@ -92,8 +93,8 @@ def start_status_counts(
     statuses = t.statuses
 
     def write(batch: DataFrame, epoch: int) -> None:
-        named = batch.join(F.broadcast(statuses), "status_id", "left")
-        write_epoch(named, sinks.sink("status_counts"), epoch)
+        named = batch.join(statuses, "status_id", "left")
+        write_state(named, sinks.sink("status_counts"), epoch)
         write_epoch(dashboard.rating_bands(t), sinks.sink("rating_bands"), epoch)
 
     writer = status_counts_stream(orders).writeStream.outputMode("complete").foreachBatch(write)
@@ -104,7 +105,7 @@ def start_top_dishes(
     t: Tables, items: DataFrame, sinks: LiveSinks, k: int = 5, available_now: bool = False
 ) -> StreamingQuery:
     def write(batch: DataFrame, epoch: int) -> None:
-        write_epoch(
+        write_state(
             dashboard.top_dishes_from_quantities(t, batch, k), sinks.sink("top_dishes"), epoch
         )
 
@@ -116,7 +117,7 @@ def start_delivered_count(
     deliveries: DataFrame, sinks: LiveSinks, available_now: bool = False
 ) -> StreamingQuery:
     def write(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, sinks.sink("delivered_count"), epoch)
+        write_state(batch, sinks.sink("delivered_count"), epoch)
 
     writer = delivered_count_stream(deliveries).writeStream.outputMode("complete").foreachBatch(write)
     return start(writer, sinks.checkpoint("delivered_count"), available_now)

@@ -65,13 +65,31 @@ def read_epochs(spark: SparkSession, sink: str) -> DataFrame | None:
         raise
 
 
+def _newest_folder(sink: str) -> str:
+    return f"{sink}_newest"
+
+
+def write_state(df: DataFrame, sink: str, epoch: int) -> None:
+    """Write an epoch that holds the whole state, then name it as the newest complete one.
+
+    Two one-row markers take turns, so the earlier one stays readable while the other is
+    written.
+    """
+    write_epoch(df, sink, epoch)
+    marker = df.sparkSession.createDataFrame([(epoch,)], "newest long")
+    marker.coalesce(1).write.mode("overwrite").parquet(f"{_newest_folder(sink)}/turn={epoch % 2}")
+
+
 def latest_epoch(spark: SparkSession, sink: str) -> DataFrame | None:
-    """The rows of the newest epoch of a sink written in complete mode."""
-    rows = read_epochs(spark, sink)
-    if rows is None:
+    """The rows of the newest complete epoch of a sink written by ``write_state``.
+
+    Reads two markers and that epoch's folder, however long the stream has run.
+    """
+    markers = read_epochs(spark, _newest_folder(sink))
+    if markers is None:
         return None
-    newest = rows.agg(F.max("epoch")).first()[0]
-    return rows.filter(F.col("epoch") == newest).drop("epoch")
+    newest = markers.agg(F.max("newest")).first()[0]
+    return spark.read.parquet(epoch_path(sink, newest))
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
