@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablespoon.functions.expressions import blank_to_null, cooking_minutes, strip_ws
 from tablespoon.operators.common import unique_lines, unique_orders, unique_requests
 from tablespoon.schema import CORE_TABLES, FOREIGN_KEYS, SPECS
-from tablespoon.sources.tables import Tables
+from tablespoon.sources.tables import Tables, empty_table
 
 MAX_QUANTITY = 10
 
@@ -177,11 +177,18 @@ def audit_unique_keys(t: Tables) -> DataFrame:
     return _union(parts, "table_name string, key_columns string, key_value string, occurrences bigint", t)
 
 
+def _or_empty(t: Tables, name: str) -> DataFrame:
+    return t[name] if t.has(name) else empty_table(t.spark, name)
+
+
 def audit_foreign_keys(t: Tables) -> DataFrame:
-    """Dangling child values per foreign key, counted per value before the anti-join."""
+    """Dangling child values per foreign key, counted per value before the anti-join.
+
+    Every value dangles when the parent table is absent.
+    """
     parts = []
     for child, column, parent in FOREIGN_KEYS:
-        if not (t.has(child) and t.has(parent)):
+        if not t.has(child):
             continue
         parent_key = SPECS[parent].first_column
         per_value = (
@@ -190,7 +197,7 @@ def audit_foreign_keys(t: Tables) -> DataFrame:
             .groupBy(F.col(column).alias("value"))
             .agg(F.count(F.lit(1)).alias("rows"))
         )
-        parents = t[parent].select(F.col(parent_key).alias("value"))
+        parents = _or_empty(t, parent).select(F.col(parent_key).alias("value"))
         parts.append(
             per_value.join(parents, "value", "left_anti").select(
                 F.lit(child).alias("table_name"),
@@ -264,19 +271,14 @@ def offending_rows(t: Tables) -> dict[str, DataFrame]:
     for table, cols in UNIQUE_KEYS:
         if not t.has(table):
             continue
-        spec = SPECS[table]
-        if cols != spec.key and cols not in spec.unique:
-            # order_items.order_id is audited on its own, but it is not a key: every
-            # order with two lines would copy most of the table into the findings.
-            continue
         dup_keys = (
             t[table].groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
         )
         out[f"duplicate_key/{table}/{'_'.join(cols)}"] = t[table].join(dup_keys, list(cols), "left_semi")
     for child, column, parent in FOREIGN_KEYS:
-        if not (t.has(child) and t.has(parent)):
+        if not t.has(child):
             continue
-        parents = t[parent].select(F.col(SPECS[parent].first_column).alias(column))
+        parents = _or_empty(t, parent).select(F.col(SPECS[parent].first_column).alias(column))
         out[f"orphan/{child}/{column}"] = (
             t[child].filter(F.col(column).isNotNull()).join(parents, column, "left_anti")
         )
@@ -309,7 +311,7 @@ def audit_orders(t: Tables) -> DataFrame:
     orders = (
         unique_orders(t.food_orders.select("order_id", "customer_id", "status_id"), t)
         .join(customers, "customer_id", "left")
-        .join(F.broadcast(statuses), "status_id", "left")
+        .join(statuses, "status_id", "left")
         .select(
             "order_id",
             F.lit(True).alias("order_exists"),
