@@ -108,35 +108,21 @@ def top_customers(t: Tables, as_of: str | datetime | None = None, k: int = 10) -
 
 
 def recent_orders(t: Tables, k: int = 10) -> DataFrame:
-    """Newest orders whose customer and status exist; orphans go before the top k.
-
-    Exact without sorting or shuffling every order: the newest ``m`` orders with a
-    known status are taken with a per-task top-m (statuses is a fixed six-row
-    table, broadcast), and only those candidates are checked against customers,
-    with the candidates as the broadcast side. Every order outside the candidates
-    is older than all of them, so once at least k candidates survive, the newest k
-    survivors are the answer. If fewer survive, ``m`` grows fourfold and the step
-    repeats, until the candidates cover every eligible order.
-    """
+    """Newest orders whose customer and status exist; orphans go before the top k."""
     names = t.customers.select(
         "customer_id", full_name("first_name", "last_name").alias("customer_name")
     )
-    newest = [F.col("order_time").desc(), F.col("order_id").desc()]
-    eligible = t.food_orders.select(
-        "order_id", "customer_id", "status_id", "order_time", "total_amount"
-    ).join(F.broadcast(t.statuses), "status_id")
-    m = max(4 * k, 64)
-    while True:
-        # At most m rows, so the candidates are safe to broadcast.
-        candidates = eligible.orderBy(*newest).limit(m)
-        survivors = unique_orders(F.broadcast(candidates).join(names, "customer_id"), t)
-        result = survivors.orderBy(*newest).limit(k).select(
-            "order_id", "customer_name", "status_name", "order_time", "total_amount"
-        )
-        # The candidates are counted only when too few survive (rare: orphans are few).
-        if k <= 0 or survivors.count() >= k or candidates.count() < m:
-            return result
-        m *= 4
+    columns = ["order_id", "customer_id", "status_id", "order_time", "total_amount"]
+    known = (
+        unique_orders(t.food_orders.select(*columns), t)
+        .join(t.statuses, "status_id")
+        .join(names, "customer_id")
+    )
+    return (
+        known.orderBy(F.col("order_time").desc(), F.col("order_id").desc())
+        .limit(k)
+        .select("order_id", "customer_name", "status_name", "order_time", "total_amount")
+    )
 
 
 def system_health(t: Tables) -> DataFrame:
@@ -174,7 +160,7 @@ def orders_statistics(t: Tables, orders: DataFrame | None = None,
         unique_orders(orders.select("order_id", "status_id"), t)
         .groupBy("status_id")
         .agg(F.count(F.lit(1)).alias("n"))
-        .join(F.broadcast(t.statuses), "status_id", "left")
+        .join(t.statuses, "status_id", "left")
         .groupBy("status_name")
         .agg(F.sum("n").alias("n"))
         .select(F.lit("status").alias("kind"), "status_name", "n")

@@ -79,7 +79,7 @@ def order_details(t: Tables, order_ids: DataFrame | Iterable[int]) -> DataFrame:
     return (
         orders.join(first_delivery, "order_id", "left")
         .join(customers, "customer_id", "left")
-        .join(F.broadcast(t.statuses), "status_id", "left")
+        .join(t.statuses, "status_id", "left")
         .join(couriers, "courier_id", "left")
         .select(
             "order_id",
@@ -96,7 +96,7 @@ def order_details(t: Tables, order_ids: DataFrame | Iterable[int]) -> DataFrame:
 
 def order_lines_lookup(t: Tables, order_ids: DataFrame | Iterable[int]) -> DataFrame:
     wanted = _ids(t, order_ids, "order_id").distinct()
-    lines = unique_lines(t.order_items, t).join(wanted, "order_id", "left_semi")
+    lines = unique_lines(t.order_items.join(wanted, "order_id", "left_semi"), t)
     return lines.join(dish_facts(t), "dish_id", "left").select(
         "order_id",
         "dish_id",
@@ -111,11 +111,11 @@ def order_lines_lookup(t: Tables, order_ids: DataFrame | Iterable[int]) -> DataF
 def customer_orders(t: Tables, customer_ids: DataFrame | Iterable[int]) -> DataFrame:
     wanted = _ids(t, customer_ids, "customer_id")
     columns = t.food_orders.select("order_id", "customer_id", "status_id", "order_time")
-    orders = unique_orders(columns, t).join(wanted, "customer_id", "left_semi")
+    orders = unique_orders(columns.join(wanted, "customer_id", "left_semi"), t)
     totals = line_totals_per_order(t.order_items, t)
     return (
         orders.join(totals, "order_id", "left")
-        .join(F.broadcast(t.statuses), "status_id", "left")
+        .join(t.statuses, "status_id", "left")
         .select(
             "customer_id",
             "order_id",

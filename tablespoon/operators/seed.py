@@ -18,14 +18,14 @@ from tablespoon.functions.keys import assign_dense_keys
 from tablespoon.schema import SPECS
 from tablespoon.sources.tables import Tables
 
-# The six order statuses of the service: new, cooking, ready, on the way, delivered, cancelled.
+# Demo order statuses (invented names): new, cooking, packed, on the way, handed over, called off.
 SEED_STATUSES = [
-    (1, "Принят"),
-    (2, "Готовится"),
-    (3, "Готов"),
-    (4, "В доставке"),
-    (5, "Доставлен"),
-    (6, "Отменен"),
+    (1, "Новый заказ"),
+    (2, "На кухне"),
+    (3, "Упакован"),
+    (4, "Едет к клиенту"),
+    (5, "Вручён"),
+    (6, "Не состоялся"),
 ]
 
 # Demo restaurant, its menu, and demo customers and couriers (invented values).

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablespoon.functions.expressions import as_of_datetime, days_before, mean_as_double, ts_lit
@@ -52,7 +52,7 @@ def orders_by_status(t: Tables) -> DataFrame:
     )
     # statuses is a fixed six-row table.
     return (
-        per_status.join(F.broadcast(t.statuses), "status_id")
+        per_status.join(t.statuses, "status_id")
         .groupBy("status_name")
         .agg(F.sum("count").cast("bigint").alias("count"))
     )
@@ -129,20 +129,21 @@ def customer_retention(t: Tables, as_of: str | datetime | None = None) -> DataFr
 
 
 def approx_customer_retention(
-    t: Tables, as_of: str | datetime | None = None, rsd: float = 0.01
+    t: Tables, as_of: str | datetime | None = None, log_registers: int = 14
 ) -> DataFrame:
-    """customer_retention with HyperLogLog++ sketches: one scan and no shuffle of ids.
+    """customer_retention with HyperLogLog sketches: one scan and no shuffle of ids.
 
-    ``rsd`` is the relative standard deviation of each count; 0.01 keeps the error
-    well inside 5% with overwhelming probability, and an empty input gives 0.
+    A sketch of 2^14 registers errs by about 0.8%; an empty input gives 0.
     """
     start = days_before(as_of_datetime(as_of), RECENT_DAYS)
     recent = F.col("order_time") >= ts_lit(start)
+
+    def distinct(ids: Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(ids, log_registers))
+
     return t.food_orders.agg(
-        F.approx_count_distinct("customer_id", rsd).alias("total_customers"),
-        F.approx_count_distinct(F.when(recent, F.col("customer_id")), rsd).alias(
-            "active_customers"
-        ),
+        distinct(F.col("customer_id")).alias("total_customers"),
+        distinct(F.when(recent, F.col("customer_id"))).alias("active_customers"),
     )
 
 

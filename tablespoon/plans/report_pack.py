@@ -6,6 +6,7 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablespoon.functions.expressions import as_of_datetime
 from tablespoon.operators import analytical, dashboard, detailed, statistical
@@ -83,17 +84,19 @@ def write_report_pack(
 ) -> DataFrame:
     """Write each report as a Parquet table and a CSV file; returns rows per report.
 
-    Each report is written once as Parquet; the CSV export and the row count
-    read those files back instead of recomputing the report.
+    Each report is computed once, with the position of every row. Table, CSV and row
+    count come from that copy, in the report's own order.
     """
     spark = t.spark
     t = deduplicate_once(t, f"{dest}/conformed")
 
     def write_one(name: str, df: DataFrame) -> tuple[str, int]:
-        path = write_table(df, f"{dest}/tables", name)
-        stored = spark.read.parquet(path)
+        placed = df.withColumn("_position", F.monotonically_increasing_id())
+        placed = spark.read.parquet(write_table(placed, f"{dest}/ordered", name))
+        stored = placed.orderBy("_position").drop("_position")
+        write_table(stored, f"{dest}/tables", name)
         write_csv(stored, f"{dest}/csv/{name}")
-        return name, stored.count()
+        return name, placed.count()
 
     reports = report_pack(t, pack, as_of)
     rows = run_all([lambda n=n, df=df: write_one(n, df) for n, df in reports.items()])

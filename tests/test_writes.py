@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablespoon import jobs
-from tablespoon.operators import changes, deletes, intake, seed
+from tablespoon.operators import changes, deletes, detailed, intake, quality, seed
 from tablespoon.plans import ingest
+from tablespoon.schema import SPECS
 from tablespoon.session import new_run_folder
 from tablespoon.sources import csv_export
 from tablespoon.sources.snapshot import write_snapshot
@@ -332,15 +333,108 @@ def test_insert_records_checks_fields_references_and_unique_keys(spark):
     assert (added.name, added.cooking_time) == ("Хлеб", "5")
 
 
-@pytest.mark.parametrize("kind", ["orders", "customers", "deliveries"])
-@pytest.mark.parametrize("period", ["all", "month", "week"])
-def test_period_analysis_runs_for_every_choice(spark, small_dir, kind, period):
+def _period_tables(spark):
+    """Made-up orders just inside and outside each period's start, and one long before."""
+    as_of = "2026-06-30 23:59:59"
+    times = {1: "2026-06-23 23:59:59", 2: "2026-06-23 23:59:58", 3: "2026-05-30 23:59:59", 4: "2026-05-30 23:59:58", 5: "2025-01-01 00:00:00"}
+    orders = spark.createDataFrame(
+        [(i, 10 + i, 5, at, 100.0 * i) for i, at in times.items()], "order_id long, customer_id long, status_id long, at string, a double"
+    ).selectExpr("order_id", "customer_id", "status_id", "cast(at as timestamp_ntz) order_time", "cast(a as decimal(12,2)) total_amount")
+    deliveries = spark.createDataFrame([(i, i, 1) for i in times], "delivery_id long, order_id long, courier_id long").selectExpr(
+        "*", "timestamp_ntz'2026-06-01 12:00:00' delivery_time", "timestamp_ntz'2026-06-01 12:00:00' estimated_time",
+        "timestamp_ntz'2026-06-01 12:10:00' actual_time", "'доставлен' status",
+    )
+    customers = spark.createDataFrame([(10 + i, "7", f"F{i}", "L", None) for i in times], "customer_id long, phone_number string, first_name string, last_name string, created_at timestamp_ntz")
+    couriers = spark.createDataFrame([(1, "7", "C", "L", "A", "M", None, True)], SPECS["couriers"].schema)
+    statuses = spark.createDataFrame([(5, "handed over")], "status_id long, status_name string")
+    t = Tables(spark, {"food_orders": orders, "deliveries": deliveries, "customers": customers, "couriers": couriers, "statuses": statuses})
+    return t, as_of
+
+
+@pytest.mark.parametrize("period,inside", [("all", 5), ("month", 3), ("week", 1)])
+def test_period_analysis_by_value(spark, period, inside):
     from tablespoon.operators import lookups
 
+    t, as_of = _period_tables(spark)
+    (summary,) = lookups.period_analysis(t, "orders", period, as_of).collect()
+    assert summary.total_orders == inside
+    spenders = {r.customer_id: r for r in lookups.period_analysis(t, "customers", period, as_of).collect()}
+    ordered = {c: r for c, r in spenders.items() if r.total_orders}
+    assert set(ordered) == {11, 12, 13, 14, 15} & set(range(11, 11 + inside))
+    assert all(float(r.total_spent) == 100.0 * (c - 10) for c, r in ordered.items())
+    (courier,) = lookups.period_analysis(t, "deliveries", period, as_of).collect()
+    assert courier.total_deliveries == inside
+
+
+def test_intake_on_its_own_snapshot_adds_nothing(spark, small_dir, tmp_path):
+    import glob
+    import os
+    import shutil
+
+    from tablespoon.session import checkpoint_root
+
+    seen = set(glob.glob(f"{checkpoint_root(spark)}/order_intake-*"))
+    first = sorted(map(str, jobs.order_intake(spark, small_dir).collect()))
+    (run,) = set(glob.glob(f"{checkpoint_root(spark)}/order_intake-*")) - seen
+    for path in glob.glob(f"{small_dir}/*.parquet"):
+        if not os.path.exists(f"{run}/snapshot/{os.path.basename(path)}"):
+            shutil.copy(path, f"{run}/snapshot")
+    orders = spark.read.parquet(f"{run}/snapshot/food_orders.parquet").count()
+    seen = set(glob.glob(f"{checkpoint_root(spark)}/order_intake-*"))
+    assert sorted(map(str, jobs.order_intake(spark, f"{run}/snapshot").collect())) == first
+    (again,) = set(glob.glob(f"{checkpoint_root(spark)}/order_intake-*")) - seen
+    assert spark.read.parquet(f"{again}/snapshot/food_orders.parquet").count() == orders
+
+
+def test_every_finding_has_its_rows(spark, small_dir):
     t = Tables.from_folder(spark, small_dir)
-    df = lookups.period_analysis(t, kind=kind, period=period)
-    rows = df.collect()
-    if kind == "orders":
-        assert len(rows) == 1
-    if kind == "orders" and period == "all":
-        assert rows[0].total_orders == t.food_orders.select("order_id").distinct().count()
+    rows = quality.offending_rows(t)
+    for finding in quality.data_quality_audit(t).collect():
+        if finding["check"] == "duplicate_key":
+            name = f"duplicate_key/{finding.table_name}/{finding.column_name.replace(',', '_')}"
+        elif finding["check"] == "orphan":
+            name = f"orphan/{finding.table_name}/{finding.column_name}"
+        else:
+            name = f"schema/{finding.table_name}"
+        assert not rows[name].isEmpty(), name
+
+
+def test_all_references_dangle_without_the_parent_table(spark, small_dir):
+    deliveries = Tables.from_folder(spark, small_dir).deliveries
+    alone = Tables(spark, {"deliveries": deliveries})
+    got = quality.audit_foreign_keys(alone).groupBy("column_name").agg({"rows": "sum"}).collect()
+    assert {r[0]: r[1] for r in got} == {
+        c: deliveries.where(f"{c} is not null").count() for c in ("order_id", "courier_id")
+    }
+
+
+def test_stored_type_must_be_the_declared_one(spark, tmp_path):
+    from tablespoon.plans.ingest import ingest_raw_tables
+
+    spark.range(3).selectExpr("cast(id as int) status_id", "'x' status_name").write.parquet(f"{tmp_path}/statuses.parquet")
+    with pytest.raises(TypeError, match="statuses.status_id is stored as int"):
+        ingest_raw_tables(spark, str(tmp_path), f"{tmp_path}/out", ["statuses"])
+
+
+def test_value_with_a_final_line_break_does_not_parse(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from tablespoon.operators.changes import parse_value
+
+    _, parses = parse_value(F.col("v"), T.LongType())
+    got = spark.createDataFrame([("12",), ("12\n",)], "v string").select(parses).collect()
+    assert [r[0] for r in got] == [True, False]
+
+
+def test_csv_of_a_report_keeps_its_order(spark, small_dir, tmp_path):
+    import glob
+
+    from tablespoon.plans import report_pack
+
+    report_pack.write_report_pack(Tables.from_folder(spark, small_dir), str(tmp_path), "detailed")
+    lines = []
+    for path in sorted(glob.glob(f"{tmp_path}/csv/orders_detailed/part-*.csv")):
+        lines += spark.read.csv(path, header=True, multiLine=True, escape='"').select("order_id").collect()
+    want = detailed.orders_detailed(Tables.from_folder(spark, small_dir)).select("order_id").collect()
+    assert [int(r[0]) for r in lines] == [r[0] for r in want]
