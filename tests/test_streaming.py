@@ -10,7 +10,7 @@ from tablespoon.session import new_run_folder
 from tablespoon.sources.tables import Tables
 from tablespoon.streaming import intake as stream_intake
 from tablespoon.streaming import live
-from tablespoon.streaming.sinks import stream_table
+from tablespoon.streaming.sinks import latest_epoch, stream_table, write_epoch, write_state
 
 from .compare import rows_of_spark
 
@@ -122,3 +122,22 @@ def test_counts_survive_a_restart_without_double_counting(spark, odd_dir):
     assert got == sorted(rows_of_spark(statistical.orders_by_status(t)))
     top = rows_of_spark(live.current_top_dishes(spark, t, sinks))
     assert top == rows_of_spark(dashboard.top_dishes_by_quantity(t))
+
+
+def test_intake_stream_continues_above_a_grown_snapshot(spark, small_dir):
+    root = new_run_folder(spark, "grown")
+    starts, marks = f"{root}/starts", f"{root}/marks"
+    assert stream_intake._bases(spark, starts, marks, 0, (50, 70)) == (50, 70)
+    write_epoch(spark.createDataFrame([(52, 71)], "order_id long, delivery_id long"), marks, 0)
+    assert stream_intake._bases(spark, starts, marks, 1, (500, 60)) == (500, 71)
+    # A replay of the epoch issues the same ids, whatever the snapshot holds by then.
+    assert stream_intake._bases(spark, starts, marks, 1, (900, 900)) == (500, 71)
+
+
+def test_newest_state_is_the_newest_complete_one(spark):
+    sink = f"{new_run_folder(spark, 'state')}/counts"
+    assert latest_epoch(spark, sink) is None
+    for epoch in range(3):
+        write_state(spark.range(epoch + 1), sink, epoch)
+    write_epoch(spark.range(9), sink, 3)  # written, but not yet named as complete
+    assert latest_epoch(spark, sink).count() == 3
