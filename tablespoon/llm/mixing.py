@@ -113,11 +113,14 @@ def mixing_plan(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most_cop
         .agg(F.max(F.when(F.col("before") + F.col("size") / 2 <= F.col("left"), F.col("place"))).alias("last"))
         .select("source", F.coalesce("last", F.col("slice") / _SLICES - 1e-12).alias("cut"))
     )
-    return (
+    plan = (
         sources.alias("s")
         .join(cuts.alias("p"), same, "left")
         .select("s.source", "source_size", "target", "whole", "share", F.coalesce("cut", F.lit(-1.0)).alias("cut"))
     )
+    # Stored, its size is known when documents are joined to it: few sources are broadcast,
+    # and no document moves.
+    return stored(plan, "plan")
 
 
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
