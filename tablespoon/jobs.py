@@ -11,6 +11,7 @@ from __future__ import annotations
 import itertools
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablespoon.operators import (
     analytical,
@@ -18,6 +19,7 @@ from tablespoon.operators import (
     dashboard,
     deletes,
     detailed,
+    inserts,
     insights,
     intake,
     lookups,
@@ -302,6 +304,12 @@ def report_pack(spark: SparkSession, folder: str) -> DataFrame:
     return write_result(spark, counts, out, "report_counts")
 
 
+def analysis_pack(spark: SparkSession, folder: str) -> DataFrame:
+    """Order, customer and delivery analysis for three periods, as tables and CSV files."""
+    out = _run(spark, "analysis_pack")
+    return write_result(spark, reports.write_analysis_pack(_tables(spark, folder), out), out, "analysis_counts")
+
+
 def export_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
     out = _run(spark, "export_orders_csv")
     report = detailed.orders_detailed(_tables(spark, folder))
@@ -358,6 +366,29 @@ def resolve_carts(spark: SparkSession, folder: str) -> DataFrame:
     return intake.resolve_carts(_tables(spark, folder).cart_events)
 
 
+def insert_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the records that the insert feed asks for; one outcome row per request.
+
+    Every table's requests are checked against the tables as they were before the run.
+    """
+    t = _tables(spark, folder)
+    out = _run(spark, "insert_records")
+
+    def check(table: str) -> tuple[str, DataFrame]:
+        rows = inserts.requested_rows(t.record_inserts, table)
+        return table, write_result(spark, inserts.check_inserts(t, table, rows), f"{out}/checked", table)
+
+    outcome = inserts.unknown_tables(t.record_inserts)
+    new = t
+    for table, checked in run_all([lambda n=n: check(n) for n in CORE_TABLES]):
+        new = inserts.with_accepted(new, table, checked)
+        outcome = outcome.unionByName(
+            inserts.insert_outcome(table, checked).withColumn("table_name", F.lit(table))
+        )
+    write_snapshot(new, f"{out}/snapshot", CORE_TABLES)
+    return write_result(spark, outcome.withColumnRenamed("row_ref", "request_id"), out, "outcome")
+
+
 def merge_record_changes(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     out = _run(spark, "merge_record_changes")
@@ -483,3 +514,11 @@ def restaurant_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def courier_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return insights.courier_delay_percentiles(_tables(spark, folder))
+
+
+def restaurant_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.restaurant_reviews(_tables(spark, folder))
+
+
+def dishes_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.dishes_ordered_together(_tables(spark, folder))

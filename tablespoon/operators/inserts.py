@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tablespoon.functions.expressions import cooking_minutes, strip_ws
 from tablespoon.functions.keys import assign_dense_keys
-from tablespoon.schema import FOREIGN_KEYS, SPECS
+from tablespoon.schema import CORE_TABLES, FOREIGN_KEYS, SPECS
 from tablespoon.sources.tables import Tables
 
 # Columns that the edit form strips of surrounding white space before saving.
@@ -51,12 +51,12 @@ def _field_checks(table: str) -> list[tuple[str, Column]]:
     return checks
 
 
-def insert_records(t: Tables, table: str, rows: DataFrame) -> tuple[DataFrame, Tables]:
-    """Insert ``rows`` (a ``row_ref`` column plus any of the table's other columns).
+def check_inserts(t: Tables, table: str, rows: DataFrame) -> DataFrame:
+    """``rows`` (a ``row_ref`` column plus any of the table's other columns) as they would be
+    stored, with ``ok``, ``reasons`` and, for accepted rows, their new key.
 
-    Returns the outcome per row_ref (ok, reasons, new key) and the bundle with the
-    accepted rows appended. Only single-column keys are generated; order lines
-    (keyed by order and dish) must give both ids.
+    Only single-column keys are generated; order lines (keyed by order and dish) must
+    give both ids.
     """
     spec = SPECS[table]
     key = spec.first_column
@@ -111,12 +111,51 @@ def insert_records(t: Tables, table: str, rows: DataFrame) -> tuple[DataFrame, T
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks])
     )
     evaluated = shaped.withColumn("reasons", reasons).withColumn("ok", F.size("reasons") == 0)
-    accepted = evaluated.filter("ok")
     if generated:
         base = int(t[table].agg(F.max(key)).first()[0] or 0)
-        accepted = assign_dense_keys(accepted, ["row_ref"], base, key)
-    outcome = evaluated.select("row_ref", "ok", "reasons").join(
-        accepted.select("row_ref", F.col(key).alias("new_key")), "row_ref", "left"
+        keys = assign_dense_keys(evaluated.filter("ok").select("row_ref"), ["row_ref"], base, key)
+        evaluated = evaluated.join(keys, "row_ref", "left")
+    return evaluated.select("row_ref", "ok", "reasons", *spec.columns)
+
+
+def with_accepted(t: Tables, table: str, checked: DataFrame) -> Tables:
+    """The bundle with the accepted rows of ``check_inserts`` appended to ``table``."""
+    new_rows = checked.filter("ok").select(*SPECS[table].columns)
+    return t.replace(**{table: t[table].unionByName(new_rows)})
+
+
+def insert_outcome(table: str, checked: DataFrame) -> DataFrame:
+    """Per row_ref: ok, reasons and the new key (an order line's order_id)."""
+    return checked.select(
+        "row_ref", "ok", "reasons", F.when(F.col("ok"), F.col(SPECS[table].first_column)).alias("new_key")
+    )
+
+
+def insert_records(t: Tables, table: str, rows: DataFrame) -> tuple[DataFrame, Tables]:
+    """Insert ``rows`` into ``table``: the outcome per row_ref, and the grown bundle."""
+    checked = check_inserts(t, table, rows)
+    return insert_outcome(table, checked), with_accepted(t, table, checked)
+
+
+def requested_rows(requests: DataFrame, table: str) -> DataFrame:
+    """The feed's rows for one table, resends once, in the form ``check_inserts`` takes."""
+    rows = requests.filter(F.col("table_name") == table)
+    if table == "reviews":
+        rows = rows.withColumn("rating", F.col("review_rating"))
+    return rows.distinct().withColumnRenamed("request_id", "row_ref")
+
+
+def unknown_tables(requests: DataFrame) -> DataFrame:
+    """Outcome of requests whose table is none of the core tables; names match exactly."""
+    return (
+        requests.filter(~F.col("table_name").isin(*CORE_TABLES))
+        .select("table_name", F.col("request_id").alias("row_ref"))
+        .distinct()
+        .select(
+            "table_name",
+            "row_ref",
+            F.lit(False).alias("ok"),
+            F.array(F.lit("unknown table")).alias("reasons"),
+            F.lit(None).cast("bigint").alias("new_key"),
+        )
     )
-    new_rows = accepted.select(*spec.columns)
-    return outcome, t.replace(**{table: t[table].unionByName(new_rows)})

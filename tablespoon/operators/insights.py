@@ -4,13 +4,15 @@
   month over the last twelve months, from order lines joined to their orders.
 * courier_delay_percentiles: how late each courier usually is, as approximate
   median and 90th percentile of the delay in minutes, and the on-time share.
+* restaurant_reviews: each restaurant's stored rating beside its customers' reviews.
+* dishes_ordered_together: the dishes most often on the same order as each dish.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablespoon.functions.expressions import (
@@ -91,6 +93,89 @@ def courier_delay_percentiles(t: Tables) -> DataFrame:
     )
 
 
+def restaurant_reviews(t: Tables) -> DataFrame:
+    """Per restaurant: number of reviews of orders with its dishes, and their mean rating.
+
+    An order's review counts once for each restaurant on the order. Ratings outside 1-5
+    are left out of the mean, but the review counts.
+    """
+    dishes = t.dishes.select("dish_id", "restaurant_id").filter(F.col("restaurant_id").isNotNull())
+    # Partitioned by order, so removing repeats and joining the reviews share one shuffle.
+    served = (
+        t.order_items.select("order_id", "dish_id")
+        .join(dishes, "dish_id")
+        .select("order_id", "restaurant_id")
+        .repartition("order_id")
+        .distinct()
+    )
+    rating = F.when(F.col("rating").between(1, 5), F.col("rating"))
+    reviewed = (
+        served.join(t.reviews.select("order_id", "rating"), "order_id")
+        .groupBy("restaurant_id")
+        .agg(F.count("*").alias("review_count"), F.avg(rating).alias("avg_review_rating"))
+    )
+    return t.restaurants.join(reviewed, "restaurant_id", "left").select(
+        "restaurant_id",
+        "name",
+        "rating",
+        F.coalesce("review_count", F.lit(0)).cast("bigint").alias("review_count"),
+        "avg_review_rating",
+    )
+
+
+def dishes_ordered_together(t: Tables, places: int = 5) -> DataFrame:
+    """For each dish, the ``places`` other dishes that share most orders with it.
+
+    Each pair on an order is formed once, lower dish first, and counted before the shuffle.
+    Ties go to the lower companion.
+    """
+    lines = t.order_items.select("order_id", "dish_id").repartition("order_id").distinct()
+    pairs = (
+        lines.withColumnRenamed("dish_id", "low")
+        .join(lines.withColumnRenamed("dish_id", "high"), "order_id")
+        .filter("low < high")
+        .groupBy("low", "high")
+        .agg(F.count("*").alias("orders_together"))
+    )
+    both_ways = F.array(
+        F.struct(F.col("low").alias("dish_id"), F.col("high").alias("other_dish_id")),
+        F.struct(F.col("high").alias("dish_id"), F.col("low").alias("other_dish_id")),
+    )
+    best = Window.partitionBy("dish_id").orderBy(F.desc("orders_together"), "other_dish_id")
+    return (
+        pairs.select(F.inline(both_ways), "orders_together")
+        .withColumn("place", F.row_number().over(best))
+        .filter(F.col("place") <= places)
+        .join(lines.groupBy("dish_id").agg(F.count("*").alias("orders")), "dish_id")
+        .select(
+            "dish_id",
+            "place",
+            "other_dish_id",
+            "orders_together",
+            (F.col("orders_together") / F.col("orders")).alias("share"),
+        )
+    )
+
+
+RESTAURANT_REVIEWS_SQL = """
+WITH served AS (SELECT DISTINCT i.order_id, d.restaurant_id
+                FROM order_items i JOIN dishes d ON i.dish_id = d.dish_id),
+     v AS (SELECT s.restaurant_id, count(*) AS n, avg(rating) FILTER (WHERE rating BETWEEN 1 AND 5) AS mean
+           FROM reviews JOIN served s ON reviews.order_id = s.order_id GROUP BY 1)
+SELECT r.restaurant_id, r.name, r.rating, coalesce(v.n, 0)::BIGINT AS review_count,
+       v.mean AS avg_review_rating
+FROM restaurants r LEFT JOIN v ON r.restaurant_id = v.restaurant_id
+"""
+DISHES_ORDERED_TOGETHER_SQL = """
+WITH l AS (SELECT DISTINCT order_id, dish_id FROM order_items),
+     n AS (SELECT dish_id, count(*) AS orders FROM l GROUP BY dish_id),
+     p AS (SELECT a.dish_id, b.dish_id AS other_dish_id, count(*) AS orders_together
+           FROM l a JOIN l b ON a.order_id = b.order_id AND a.dish_id <> b.dish_id GROUP BY 1, 2),
+     r AS (SELECT *, row_number() OVER (PARTITION BY dish_id
+                                        ORDER BY orders_together DESC, other_dish_id)::INTEGER AS place FROM p)
+SELECT r.dish_id, r.place, r.other_dish_id, r.orders_together, r.orders_together / n.orders AS share
+FROM r JOIN n ON r.dish_id = n.dish_id WHERE r.place <= 5
+"""
 RESTAURANT_MONTHLY_REVENUE_SQL = """
 WITH o AS (SELECT DISTINCT order_id, order_time FROM food_orders
            WHERE order_time >= TIMESTAMP '2025-06-30 23:59:59'),

@@ -137,15 +137,9 @@ def normalize_cooking_time(t: Tables) -> DataFrame:
     )
 
 
-# Keys audited for repeats: (table, key columns).
+# Keys audited for repeats: (table, key columns), each table's own key first.
 UNIQUE_KEYS: tuple[tuple[str, tuple[str, ...]], ...] = tuple(
-    (name, (SPECS[name].first_column,)) for name in CORE_TABLES
-) + (
-    ("statuses", ("status_name",)),
-    ("customers", ("phone_number",)),
-    ("couriers", ("phone_number",)),
-    ("couriers", ("car_number",)),
-    ("order_items", ("order_id", "dish_id")),
+    (name, cols) for name in CORE_TABLES for cols in (SPECS[name].key, *SPECS[name].unique)
 )
 
 

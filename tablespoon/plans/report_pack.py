@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablespoon.functions.expressions import as_of_datetime
 from tablespoon.operators import analytical, dashboard, detailed, statistical
 from tablespoon.operators.common import unique_lines, unique_orders
+from tablespoon.operators.lookups import KINDS, PERIODS, period_analysis
 from tablespoon.sources.concurrent import run_all
 from tablespoon.sources.csv_export import write_csv
 from tablespoon.sources.snapshot import write_table
@@ -79,25 +80,43 @@ def deduplicate_once(t: Tables, folder: str) -> Tables:
     ).mark_clean("food_orders", "order_items")
 
 
+def write_report(df: DataFrame, dest: str, name: str) -> DataFrame:
+    """Write one report as a Parquet table and a CSV file, in its own order; returns it read back.
+
+    The report is computed once, with the position of every row. Table and CSV come from that copy.
+    """
+    placed = df.withColumn("_position", F.monotonically_increasing_id())
+    placed = df.sparkSession.read.parquet(write_table(placed, f"{dest}/ordered", name))
+    stored = placed.orderBy("_position").drop("_position")
+    write_table(stored, f"{dest}/tables", name)
+    write_csv(stored, f"{dest}/csv/{name}")
+    return placed.drop("_position")
+
+
 def write_report_pack(
     t: Tables, dest: str, pack: str = "full", as_of: str | datetime | None = None
 ) -> DataFrame:
-    """Write each report as a Parquet table and a CSV file; returns rows per report.
-
-    Each report is computed once, with the position of every row. Table, CSV and row
-    count come from that copy, in the report's own order.
-    """
+    """Write each report as a Parquet table and a CSV file; returns rows per report."""
     spark = t.spark
     t = deduplicate_once(t, f"{dest}/conformed")
-
-    def write_one(name: str, df: DataFrame) -> tuple[str, int]:
-        placed = df.withColumn("_position", F.monotonically_increasing_id())
-        placed = spark.read.parquet(write_table(placed, f"{dest}/ordered", name))
-        stored = placed.orderBy("_position").drop("_position")
-        write_table(stored, f"{dest}/tables", name)
-        write_csv(stored, f"{dest}/csv/{name}")
-        return name, placed.count()
-
     reports = report_pack(t, pack, as_of)
-    rows = run_all([lambda n=n, df=df: write_one(n, df) for n, df in reports.items()])
+    rows = run_all([lambda n=n, df=df: (n, write_report(df, dest, n).count()) for n, df in reports.items()])
     return spark.createDataFrame(rows, "report_name string, row_count bigint")
+
+
+def write_analysis_pack(t: Tables, dest: str, as_of: str | datetime | None = None) -> DataFrame:
+    """Write every kind of period analysis for every period, all at one moment.
+
+    Returns per analysis and period its rows and what they add up to: deliveries for the
+    delivery analysis, orders for the others.
+    """
+    moment = as_of_datetime(as_of)
+
+    def write_one(kind: str, period: str) -> tuple[str, str, int, int]:
+        report = write_report(period_analysis(t, kind, period, moment), dest, f"{kind}_{period}")
+        counted = "total_deliveries" if kind == "deliveries" else "total_orders"
+        rows, total = report.agg(F.count("*"), F.sum(counted)).first()
+        return kind, period, rows, int(total or 0)
+
+    rows = run_all([lambda k=k, p=p: write_one(k, p) for k in KINDS for p in PERIODS])
+    return t.spark.createDataFrame(rows, "analysis string, period string, row_count bigint, total bigint")

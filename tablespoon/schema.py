@@ -203,6 +203,45 @@ SPECS: dict[str, TableSpec] = {
         ),
         key=("change_id",),
     ),
+    # One row per record to add; its values stand in columns named like the target's.
+    "record_inserts": TableSpec(
+        "record_inserts",
+        _struct(
+            ("request_id", BIGINT),
+            ("table_name", STRING),
+            ("status_id", BIGINT),
+            ("restaurant_id", BIGINT),
+            ("customer_id", BIGINT),
+            ("order_id", BIGINT),
+            ("dish_id", BIGINT),
+            ("courier_id", BIGINT),
+            ("status_name", STRING),
+            ("phone_number", STRING),
+            ("first_name", STRING),
+            ("last_name", STRING),
+            ("name", STRING),
+            ("location", STRING),
+            ("email", STRING),
+            ("description", STRING),
+            ("cooking_time", STRING),
+            ("car_number", STRING),
+            ("car_model", STRING),
+            ("status", STRING),
+            ("created_at", TS),
+            ("order_time", TS),
+            ("delivery_time", TS),
+            ("estimated_time", TS),
+            ("actual_time", TS),
+            ("rating", RATING),
+            ("review_rating", INT),
+            ("total_amount", AMOUNT),
+            ("price_at_order", PRICE),
+            ("quantity", INT),
+            ("is_available", BOOL),
+            ("is_active", BOOL),
+        ),
+        key=("request_id",),
+    ),
 }
 
 CORE_TABLES: tuple[str, ...] = (

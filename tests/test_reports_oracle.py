@@ -3,7 +3,7 @@
 import pytest
 
 from tablespoon import jobs
-from tablespoon.operators import analytical, dashboard, detailed, lookups, quality, statistical
+from tablespoon.operators import analytical, dashboard, detailed, insights, lookups, quality, statistical
 
 from .compare import assert_same_rows, duckdb_over
 
@@ -57,6 +57,8 @@ CASES = [
     (jobs.audit_foreign_keys, quality.AUDIT_FOREIGN_KEYS_SQL),
     (jobs.audit_schema, quality.AUDIT_SCHEMA_SQL),
     (jobs.audit_orders, quality.AUDIT_ORDERS_SQL),
+    (jobs.restaurant_reviews, insights.RESTAURANT_REVIEWS_SQL),
+    (jobs.dishes_ordered_together, insights.DISHES_ORDERED_TOGETHER_SQL),
 ]
 
 
@@ -68,8 +70,6 @@ def test_matches_reference_sql(spark, request, which, job, sql):
 
 
 def test_restaurant_monthly_revenue(spark, odd_dir):
-    from tablespoon.operators import insights
-
     assert_same_rows(
         jobs.restaurant_monthly_revenue(spark, odd_dir),
         duckdb_over(odd_dir),

@@ -333,6 +333,36 @@ def test_insert_records_checks_fields_references_and_unique_keys(spark):
     assert (added.name, added.cooking_time) == ("Хлеб", "5")
 
 
+def test_insert_feed_reports_every_request_once(spark, odd_dir):
+    t = Tables.from_folder(spark, odd_dir)
+    got = {r.request_id: r for r in jobs.insert_records(spark, odd_dir).collect()}
+    asked = {r.request_id: r.table_name for r in t.record_inserts.collect()}
+    assert {i: r.table_name for i, r in got.items()} == asked
+    for r in got.values():
+        assert r.ok == (not r.reasons) == (r.new_key is not None)
+        assert r.ok or r.table_name in CORE_TABLES or r.reasons == ["unknown table"]
+    for table in CORE_TABLES:
+        keys = [r.new_key for r in got.values() if r.ok and r.table_name == table]
+        if table != "order_items":
+            highest = t[table].agg({SPECS[table].first_column: "max"}).first()[0]
+            assert sorted(keys) == list(range(highest + 1, highest + 1 + len(keys)))
+    assert sum(r.ok for r in got.values()) > len(got) / 4
+
+
+def test_analysis_pack_counts_each_report(spark, odd_dir):
+    from tablespoon.operators.lookups import period_analysis
+
+    t = Tables.from_folder(spark, odd_dir)
+    got = {(r.analysis, r.period): (r.row_count, r.total) for r in jobs.analysis_pack(spark, odd_dir).collect()}
+    assert len(got) == 9
+    for (kind, period), (rows, total) in got.items():
+        column = "total_deliveries" if kind == "deliveries" else "total_orders"
+        expected = [r[column] for r in period_analysis(t, kind, period).collect()]
+        assert (rows, total) == (len(expected), sum(expected))
+    for kind in ("orders", "customers", "deliveries"):
+        assert got[kind, "week"][1] <= got[kind, "month"][1] <= got[kind, "all"][1]
+
+
 def _period_tables(spark):
     """Made-up orders just inside and outside each period's start, and one long before."""
     as_of = "2026-06-30 23:59:59"
