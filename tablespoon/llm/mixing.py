@@ -3,7 +3,7 @@
 Every source gets a target number of words. A document first gets the whole copies that
 its source's target certainly allows. The remaining words go to documents in the order of
 random odds over inclusion odds, the inclusion odds being those of the source's remaining
-share, until the source's words are met.
+share, until the source's words are met; a document too long for what is missing is passed over.
 
 Each document's random number is a hash of the document and the seed, so reruns agree.
 The order is cut without sorting a source: word sums over 4,096 slices of the order tell
@@ -74,10 +74,47 @@ def _place() -> Column:
     return F.when(F.col("share") > 0, odds / (1 + odds)).otherwise(1.0)
 
 
+def _last_that_fit(placed: DataFrame, overshoot: float) -> DataFrame:
+    """Per source, the last place in the order up to which sizes add up to ``left``, and their sum.
+
+    The document on the cut is included if at most the share ``overshoot`` of it is too much.
+    A source whose documents all fit has no row.
+    """
+    sliced = placed.withColumn("slice", F.floor(F.col("place") * _SLICES))
+    earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    cut_slices = (
+        sliced.groupBy("source", "slice", "left")
+        .agg(F.sum("size").alias("words"))
+        .withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+        .where("before <= left and before + words > left")
+        .select("source", "slice", "before")
+    )
+    # A range, so that repeated rows, which share a place, count together.
+    in_slice = Window.partitionBy("source", "slice").orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
+    same = F.col("s.source").eqNullSafe(F.col("p.source")) & (F.col("s.slice") == F.col("p.slice"))
+    return (
+        sliced.alias("s")
+        .join(cut_slices.alias("p"), same)
+        .select("s.source", "size", "left", "place", "before", "s.slice")
+        .withColumn("until", F.col("before") + F.sum("size").over(in_slice))
+        .groupBy("source", "slice", "before")
+        .agg(F.max(F.when(F.col("until") - F.col("size") * overshoot <= F.col("left"), F.struct("place", "until"))).alias("last"))
+        .select(
+            "source",
+            F.coalesce("last.place", F.col("slice") / _SLICES - 1e-12).alias("cut"),
+            F.coalesce("last.until", "before").alias("words"),
+        )
+    )
+
+
 def mixing_plan(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copies: int = 3) -> DataFrame:
     """Per source: size, target, whole copies, remaining share and where the order is cut.
 
-    ``sizes`` has ``source``, ``size`` and ``draw``. It is read three times.
+    The order is followed up to ``cut``, the first document too long for the words that are
+    still missing (``gap``). One long document would leave a small source far from its target,
+    so the order is then followed on, up to ``late_cut``, for documents no longer than the gap.
+
+    ``sizes`` has ``source``, ``size`` and ``draw``. It is read several times.
     """
     ratio = F.col("target") / F.col("source_size")
     sources = (
@@ -88,35 +125,29 @@ def mixing_plan(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most_cop
     )
     sources = stored(sources, "sources")
     same = F.col("s.source").eqNullSafe(F.col("p.source"))
-    placed = (
-        sizes.alias("s")
-        .join(sources.where("share > 0").alias("p"), same)
-        .select("p.source", "size", "left", _place().alias("place"))
-        .withColumn("slice", F.floor(F.col("place") * _SLICES))
-    )
-    earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    cut_slices = (
-        placed.groupBy("source", "slice", "left")
-        .agg(F.sum("size").alias("words"))
-        .withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
-        .where("before <= left and before + words > left")
-        .select("source", "slice", "before")
-    )
-    in_slice = Window.partitionBy("source", "slice").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    # The document on the cut is taken if that brings the words nearer to the target.
-    cuts = (
-        placed.alias("s")
-        .join(cut_slices.alias("p"), same & (F.col("s.slice") == F.col("p.slice")))
-        .select("s.source", "size", "left", "place", "before", "s.slice")
-        .withColumn("before", F.col("before") + F.coalesce(F.sum("size").over(in_slice), F.lit(0)))
-        .groupBy("source", "slice")
-        .agg(F.max(F.when(F.col("before") + F.col("size") / 2 <= F.col("left"), F.col("place"))).alias("last"))
-        .select("source", F.coalesce("last", F.col("slice") / _SLICES - 1e-12).alias("cut"))
+
+    def placed(plan: DataFrame) -> DataFrame:
+        return (
+            sizes.alias("s")
+            .join(plan.where("share > 0").alias("p"), same)
+            .select("p.*", "size", _place().alias("place"))
+        )
+
+    first = _last_that_fit(placed(sources), overshoot=0)
+    sources = stored(
+        sources.alias("s")
+        .join(first.alias("p"), same, "left")
+        .select("s.*", F.coalesce("cut", F.lit(-1.0)).alias("cut"), F.coalesce(F.col("left") - F.col("words"), F.lit(0.0)).alias("gap")),
+        "first_cuts",
     )
+    rest = placed(sources).where("place > cut and size <= gap").withColumn("left", F.col("gap"))
+    late = _last_that_fit(rest, overshoot=0.5).withColumnRenamed("cut", "late_cut")
     plan = (
         sources.alias("s")
-        .join(cuts.alias("p"), same, "left")
-        .select("s.source", "source_size", "target", "whole", "share", F.coalesce("cut", F.lit(-1.0)).alias("cut"))
+        .join(late.alias("p"), same, "left")
+        .select(
+            "s.source", "source_size", "target", "whole", "share", "cut", "gap", F.coalesce("late_cut", F.lit(1.0)).alias("late_cut")
+        )
     )
     # Stored, its size is known when documents are joined to it: few sources are broadcast,
     # and no document moves.
@@ -124,13 +155,13 @@ def mixing_plan(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most_cop
 
 
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies`` to documents that have a ``draw``."""
-    copies = F.col("whole") + F.when((F.col("share") > 0) & (_place() <= F.col("cut")), 1).otherwise(0)
+    """Add ``source_size``, ``target`` and ``copies`` to documents that have ``size`` and ``draw``."""
+    drawn = (_place() <= F.col("cut")) | ((F.col("size") <= F.col("gap")) & (_place() <= F.col("late_cut")))
+    copies = F.col("whole") + F.when((F.col("share") > 0) & drawn, 1).otherwise(0)
     return (
         docs.alias("s")
         .join(plan.alias("p"), F.col("s.source").eqNullSafe(F.col("p.source")))
-        .select("s.*", "source_size", "target", copies.cast("int").alias("copies"), "whole", "share", "cut")
-        .drop("whole", "share", "cut")
+        .select("s.*", "source_size", "target", copies.cast("int").alias("copies"))
     )
 
 
@@ -158,7 +189,7 @@ def mixed_documents(
     plan = mixing_plan(stored(drawn.select("source", "size", "draw"), "sizes"), weights, most_copies)
     whole = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")
     return (
-        with_copies(sized(whole, seed).drop("size"), plan)
+        with_copies(sized(whole, seed), plan)
         .where("copies > 0")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select("row.*")

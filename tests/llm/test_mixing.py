@@ -60,6 +60,14 @@ def test_taken_words_meet_targets(spark):
     assert sorted(map(str, got)) == sorted(map(str, mix_sources(docs.repartition(5)).collect()))
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_one_long_document_keeps_no_source_from_its_target(spark, seed):
+    """Source s2 shall give 3,000 of its 14,000 words, and one document holds 9,000 of them."""
+    rows = [(i, "w " * 100, f"s{i % 3}", "x") for i in range(150)] + [(999, "w " * 9000, "s2", "x")]
+    got = [r for r in mix_sources(spark.createDataFrame(rows, SCHEMA), seed=seed).collect() if r["source"] == "s2"]
+    assert abs(sum(r["taken"] for r in got) - got[0]["target"]) <= 50
+
+
 def test_mixed_documents_repeat_rows(spark):
     docs = spark.createDataFrame(made_up_documents(), SCHEMA)
     mixed = mixed_documents(docs)
