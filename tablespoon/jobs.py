@@ -28,7 +28,7 @@ from tablespoon.operators import (
     statistical,
 )
 from tablespoon.operators.common import unique_requests
-from tablespoon.plans import ingest
+from tablespoon.plans import constraints, ingest, nightly
 from tablespoon.plans import report_pack as reports
 from tablespoon.schema import CORE_TABLES, EDITABLE_TABLES
 from tablespoon.session import new_run_folder
@@ -37,7 +37,7 @@ from tablespoon.sources.concurrent import run_all
 from tablespoon.sources.snapshot import write_result, write_snapshot, write_table
 from tablespoon.sources.tables import Tables, table_exists, table_path
 from tablespoon.streaming import intake as stream_intake
-from tablespoon.streaming import live
+from tablespoon.streaming import live, order_board
 from tablespoon.streaming import sinks as sink_io
 
 
@@ -278,6 +278,18 @@ def data_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(out, "summary"))
 
 
+def enforce_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut the core tables down to rows that a relational schema accepts; the rest is quarantined."""
+    out = _run(spark, "enforce_constraints")
+    return write_result(spark, constraints.enforce_constraints(_tables(spark, folder), out), out, "load_counts")
+
+
+def nightly_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the day's edits, deletions, requests and baskets, then write all reports."""
+    out = _run(spark, "nightly_update")
+    return write_result(spark, nightly.nightly_update(spark, folder, out), out, "row_counts")
+
+
 def ingest_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     out = _run(spark, "ingest")
     counts = ingest.ingest_raw_tables(spark, folder, f"{out}/snapshot")
@@ -499,6 +511,14 @@ def live_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return live.current_order_statistics(spark, t, sinks)
 
 
+def live_order_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order's current status, from the order stream and the edit log."""
+    out = _run(spark, "live_order_board")
+    orders, edits = (sink_io.stream_table(spark, folder, name) for name in ("food_orders", "record_changes"))
+    _drain([order_board.start_order_board(orders, edits, f"{out}/board", f"{out}/checkpoint", available_now=True)])
+    return order_board.current_order_board(spark, _tables(spark, folder).statuses, f"{out}/board")
+
+
 def stream_order_intake(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     root = _run(spark, "stream_order_intake")

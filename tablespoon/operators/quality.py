@@ -203,6 +203,16 @@ def audit_foreign_keys(t: Tables) -> DataFrame:
     return _union(parts, "table_name string, column_name string, value bigint, rows bigint", t)
 
 
+def breaks_field_rules(table: str) -> Column:
+    """True for rows of ``table`` with a NULL required field or over-long text."""
+    bad = F.lit(False)
+    for c in SPECS[table].required:
+        bad = bad | F.col(c).isNull()
+    for c, n in SPECS[table].max_length.items():
+        bad = bad | F.coalesce(F.char_length(c) > n, F.lit(False))
+    return bad
+
+
 def audit_schema(t: Tables) -> DataFrame:
     """Missing tables, NULL required fields and over-long text, one pass per table."""
     parts = []
@@ -279,14 +289,7 @@ def offending_rows(t: Tables) -> dict[str, DataFrame]:
     for name in CORE_TABLES:
         if not t.has(name):
             continue
-        spec = SPECS[name]
-        bad = None
-        for c in spec.required:
-            bad = F.col(c).isNull() if bad is None else bad | F.col(c).isNull()
-        for c, n in spec.max_length.items():
-            bad = bad | F.coalesce(F.char_length(F.col(c)) > n, F.lit(False))
-        if bad is not None:
-            out[f"schema/{name}"] = t[name].filter(bad)
+        out[f"schema/{name}"] = t[name].filter(breaks_field_rules(name))
     return out
 
 

@@ -9,10 +9,10 @@ from tablespoon.operators import dashboard, intake, statistical
 from tablespoon.session import new_run_folder
 from tablespoon.sources.tables import Tables
 from tablespoon.streaming import intake as stream_intake
-from tablespoon.streaming import live
+from tablespoon.streaming import live, order_board
 from tablespoon.streaming.sinks import latest_epoch, stream_table, write_epoch, write_state
 
-from .compare import rows_of_spark
+from .compare import assert_same_rows, duckdb_over, rows_of_spark
 
 
 def split_copy(spark, source_dir, name, dest, parts, seed=7):
@@ -141,3 +141,23 @@ def test_newest_state_is_the_newest_complete_one(spark):
         write_state(spark.range(epoch + 1), sink, epoch)
     write_epoch(spark.range(9), sink, 3)  # written, but not yet named as complete
     assert latest_epoch(spark, sink).count() == 3
+
+
+def test_order_board_takes_edits_in_any_order_and_restarts(spark, odd_dir):
+    root = new_run_folder(spark, "stream-test")
+    for name in ("food_orders", "record_changes"):
+        split_copy(spark, odd_dir, name, f"{root}/in", 3)
+
+    def drain():
+        feeds = [stream_table(spark, f"{root}/in", n, max_files_per_trigger=1) for n in ("food_orders", "record_changes")]
+        order_board.start_order_board(*feeds, f"{root}/board", f"{root}/checkpoint", available_now=True).awaitTermination()
+
+    drain()
+    # After a restart, one more order comes in.
+    late = spark.createDataFrame([(10**9, 1, 1, None, None)], spark.read.parquet(f"{root}/in/food_orders.parquet").schema)
+    late.write.mode("append").parquet(f"{root}/in/food_orders.parquet")
+    drain()
+    statuses = Tables.from_folder(spark, odd_dir).statuses
+    board = order_board.current_order_board(spark, statuses, f"{root}/board")
+    assert board.where("order_id = 1000000000").count() == 1
+    assert_same_rows(board.where("order_id <> 1000000000"), duckdb_over(odd_dir), order_board.ORDER_BOARD_SQL)
