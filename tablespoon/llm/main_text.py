@@ -49,6 +49,8 @@ _LABELLED_PAGES = [
     [(4, 4, 2, 0), (6, 0, 1, 1), (1, 0, 1, 1), (35, 0, 1, 1), (3, 3, 1, 1), (20, 0, 2, 0), (40, 3, 2, 0)],
     [(3, 3, 0, 0), (2, 2, 0, 0), (4, 4, 0, 0), (7, 0, 0, 1), (90, 1, 0, 1), (45, 0, 0, 1), (70, 4, 0, 1), (3, 3, 0, 0), (2, 2, 0, 0)],
     [(2, 2, 0, 0), (5, 5, 0, 0), (30, 0, 0, 1), (6, 0, 0, 1), (25, 0, 0, 1), (4, 4, 0, 0), (8, 7, 0, 0)],
+    [(3, 3, 0, 0), (20, 2, 0, 1), (10, 5, 0, 1), (110, 11, 0, 1), (6, 3, 0, 1), (40, 18, 0, 1), (4, 4, 0, 0)],
+    [(2, 2, 0, 0), (5, 5, 0, 0), (14, 4, 0, 1), (60, 30, 0, 1), (8, 1, 0, 1), (25, 8, 0, 1), (12, 12, 0, 0), (9, 8, 0, 0)],
     [(80, 0, 2, 0), (10, 0, 1, 1), (200, 5, 1, 1), (55, 0, 2, 0), (150, 0, 1, 1), (65, 1, 2, 0), (30, 0, 2, 0)],
     [(5, 0, 1, 1)],
     [(12, 0, 0, 1)],

@@ -38,6 +38,14 @@ def test_page_without_semantic_tags():
     assert main_text(page, TREE) == " ".join((words * 2).split())
 
 
+@pytest.mark.parametrize("words, linked", [(20, 2), (6, 3), (10, 4), (150, 20), (60, 30)])
+def test_paragraphs_with_links_without_semantic_tags(words, linked):
+    paragraph = f'<p>{"plain " * (words - linked)}<a href="x">{"linked " * linked}</a></p>'
+    text = " ".join(["plain"] * (words - linked) + ["linked"] * linked)
+    links = '<div><a href="/a">Home</a></div><div><a href="/b">All our other news</a></div>'
+    assert main_text(f"<body>{links}<div>{paragraph}<p>No link here.</p>{paragraph}</div>{links}</body>", TREE) == f"{text} No link here. {text}"
+
+
 @pytest.mark.parametrize("page", [None, "", "  ", "<p></p>", "<", "<!--", "<a href='", "<script>x", "<head><title>x"])
 def test_pages_without_text(page):
     assert main_text(page, TREE) in ("", "<")
