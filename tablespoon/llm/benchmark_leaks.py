@@ -28,6 +28,7 @@ _HALF = 32  # words; a passage is two halves, and each half but the last begins
 _NEAR = 0.2
 _VERBATIM, _REWORDED = 0.85, 0.6
 _STEP = 128  # half passages projected at a time
+_COMPARED = 4096  # passages compared with the benchmark at a time
 _PARTS = 4  # tasks that multiply one block's passages
 _ITEMS = 200  # benchmark items compared in one pass over the corpus
 
@@ -50,14 +51,15 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def word_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse frequency of each hashed word over all texts of ``docs``.
+    """Weight of each hashed word by its inverse frequency over all texts of ``docs``.
 
-    Words that make up more than one in 500 say nothing about a passage and weigh nothing.
+    The logarithm is squared, so frequent words say little about a passage. They never weigh
+    nothing: a leak copied often enough makes its own words frequent.
     """
     rows = docs.select("text").mapInArrow(_word_counts, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     counts = np.ones(_FEATURES)
     counts[rows["feature"].to_numpy()] += rows["n"].to_numpy()
-    return np.where(counts * 500 > counts.sum(), 0, np.log(counts.sum() / counts)).astype(np.float32)
+    return (np.maximum(np.log(counts.sum() / counts), 1) ** 2 / 10).astype(np.float32)
 
 
 def _passages(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,16 +81,17 @@ def _item_matrix(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> np.n
     return np.concatenate(rows)
 
 
-def passage_vectors(words: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """TF-IDF vectors of disjoint passages of 64 words, and the row of each."""
+def passage_vectors(words: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unit vectors of disjoint passages of 64 words, each word counted once; their row and length before scaling."""
     starts, row, joined = _passages(words, counts)
     first = np.flatnonzero((np.arange(len(row)) - np.searchsorted(row, row)) % 2 == 0)
     vectors = np.zeros((len(first), _FEATURES), dtype=np.float32)
     ends = np.append(starts[first[1:]], len(words)) if len(first) else first
     for i, (start, end) in enumerate(zip(starts[first], ends)):
-        np.add.at(vectors[i], _features(words[start:end]), 1)
+        vectors[i, _features(words[start:end])] = 1
     vectors *= weights
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), row[first]
+    lengths = np.linalg.norm(vectors, axis=1)
+    return vectors / np.maximum(lengths, 1e-9)[:, None], row[first], lengths
 
 
 def latent_space(texts: DataFrame, weights: np.ndarray, rank: int = _RANK) -> np.ndarray:
@@ -163,9 +166,18 @@ class LeakFinder:
     known: np.ndarray  # whether that vector is more than rounding
     latent: np.ndarray  # each benchmark passage in the latent space
     passage_item: np.ndarray
+    passage_length: np.ndarray  # of its vector before scaling
     items: list[np.ndarray]  # word hashes
     ids: list[int]
 
+    def _near(self, sums: np.ndarray, length: np.ndarray, likely: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """(passage, benchmark passage, product) of what is near enough to align."""
+        for first in range(0, len(likely), _COMPARED):
+            some = likely[first : first + _COMPARED]
+            shared = sums[some] @ self.latent.T
+            for i, j in zip(*np.nonzero(shared >= _NEAR * np.minimum(length[some, None], self.passage_length))):
+                yield some[i], j, shared[i, j]
+
     def leaks(self, words: np.ndarray, counts: np.ndarray) -> dict[tuple[int, int], tuple[float, float, bool]]:
         """By (row, item): similarity, share of words in order, whether the answer is there."""
         starts, row, joined = _passages(words, counts)
@@ -189,13 +201,16 @@ class LeakFinder:
         second = np.flatnonzero(joined) + 1
         sums[second - 1] += sums[second]
         energy[second - 1] += energy[second]
-        # No item can be nearer to a passage than the latent space itself.
-        likely = np.flatnonzero(np.einsum("ij,ij->i", sums, sums) >= _NEAR**2 * energy)
-        similar = sums[likely] @ self.latent.T / np.sqrt(np.maximum(energy[likely], 1e-9))[:, None]
+        # What a passage shares with an item is measured by the shorter vector of the two, so that neither a
+        # short item in other text nor one of frequent words is missed. No item can share more than the
+        # latent space itself.
+        length = np.sqrt(np.maximum(energy, 1e-9))
+        least = np.minimum(length, self.passage_length.min(initial=np.inf))
+        likely = np.flatnonzero(np.linalg.norm(sums, axis=1) >= _NEAR * least)
         found: dict[tuple[int, int], tuple[float, float, bool]] = {}
         row_starts = np.cumsum(counts) - counts
-        for i, j in zip(*np.nonzero(similar >= _NEAR)):
-            place, item = likely[i], int(self.passage_item[j])
+        for place, j, shared in self._near(sums, length, likely):
+            item = int(self.passage_item[j])
             key = (int(row[place]), item)
             if key in found and found[key][1] >= _VERBATIM:
                 continue
@@ -204,7 +219,7 @@ class LeakFinder:
             start = starts[place] - begin
             share, answer = _aligned(self.items[item], text, start, start + 2 * _HALF)
             if share >= _VERBATIM or (share >= _REWORDED and answer):
-                found[key] = max(found.get(key, (0.0, 0.0, False)), (float(similar[i, j]), share, answer), key=lambda f: f[1:])
+                found[key] = max(found.get(key, (0.0, 0.0, False)), (float(shared / length[place]), share, answer), key=lambda f: f[1:])
         return found
 
 
@@ -212,11 +227,12 @@ def leak_finder(items: DataFrame, weights: np.ndarray) -> LeakFinder:
     """Prepare the items (``item_id``, ``text``) of one block; items without words are left out."""
     space = latent_space(items, weights)
     rows = items.select("item_id", "text").toArrow().combine_chunks()
-    words, ids, vectors, owners = [], [], [], []
+    words, ids, vectors, owners, lengths = [], [], [], [], [np.zeros(0, np.float32)]
     if len(rows):
         for first, data, offsets in row_chunks(rows["text"].combine_chunks()):
             hashes, counts = word_hashes(data, offsets, _NOT_WORD)
-            passages, row = passage_vectors(hashes, counts, weights)
+            passages, row, length = passage_vectors(hashes, counts, weights)
+            lengths.append(length)
             vectors.append(passages @ space)
             owners.append(row + first)
             words += np.split(hashes, np.cumsum(counts)[:-1])
@@ -224,7 +240,8 @@ def leak_finder(items: DataFrame, weights: np.ndarray) -> LeakFinder:
     latent = np.concatenate([np.zeros((0, space.shape[1]), np.float32), *vectors])
     in_space = space * weights[:, None]
     known = np.abs(in_space).max(axis=1) > 1e-4
-    return LeakFinder(weights, in_space, known, latent, np.concatenate([np.zeros(0, np.int64), *owners]), words, ids)
+    owner = np.concatenate([np.zeros(0, np.int64), *owners])
+    return LeakFinder(weights, in_space, known, latent, owner, np.concatenate(lengths), words, ids)
 
 
 def _search(finder: LeakFinder):

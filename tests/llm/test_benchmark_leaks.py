@@ -54,3 +54,27 @@ def test_finds_items_and_leaves_the_rest(spark):
     assert kept.schema == docs.schema
     assert sorted(map(str, kept.collect())) == sorted(str(r) for r in docs.collect() if r["doc_id"] not in {d for d, _ in want})
     assert find_leaks(docs, benchmark.limit(0)).collect() == [] and find_leaks(docs.limit(0), benchmark).collect() == []
+
+
+def test_finds_leaks_whose_words_are_frequent(spark):
+    rng = random.Random(3)
+    frequent = [f"f{i}" for i in range(40)]
+
+    def prose(n):
+        return [rng.choice(frequent) if rng.random() < 0.5 else f"w{rng.randrange(20_000)}" for _ in range(n)]
+
+    copied, plain = prose(20), rng.sample(frequent, 12)
+    rows, want = [], set()
+    for i in range(900):
+        words = prose(rng.randrange(10, 60))
+        if i % 3 == 0:  # every other copy stands alone
+            words = copied if i % 2 else words + copied
+            want.add((i, 1))
+        elif i % 50 == 1:
+            words[5:5] = plain
+            want.add((i, 2))
+        rows.append((i, " ".join(words), None))
+    docs = spark.createDataFrame(rows, DOCS)
+    benchmark = spark.createDataFrame([(1, " ".join(copied)), (2, " ".join(plain))], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in find_leaks(docs, benchmark).collect()} == want
+    assert {r["doc_id"] for r in without_leaks(docs, benchmark).collect()} == set(range(900)) - {d for d, _ in want}
