@@ -8,7 +8,9 @@ a group is what links connect. The join runs in four steps:
    combined hash of its four smallest shingles in one random order; sets of similarity
    s share a key with probability s^4. As many keys are made as leave a linking pair
    without a common key with probability 1e-7. Within a key, sets whose lengths or
-   coarse shingle histograms are too far apart to link are told apart again.
+   coarse shingle histograms are too far apart to link are told apart again. Where a key is
+   shared by very many sets, those sets meet on their rarest shingles instead: two sets that
+   link have at least one of these in common.
 3. Each such family is joined on a prefix tree (``prefix_tree_links``), once.
 4. Links become groups by connected components.
 """
@@ -33,6 +35,7 @@ _SHORT_SET = 20
 _BINS = 64
 _BLOCK = 128
 _GROUP_ROWS = 8192
+_COUNTERS = 1 << 16
 _MISS = 1e-7
 
 
@@ -53,6 +56,10 @@ def _group_keys(shingles: np.ndarray, orders: np.ndarray) -> np.ndarray:
     return np.array(keys, dtype=np.uint64)
 
 
+def _histogram(shingles: np.ndarray) -> bytes:
+    return np.minimum(np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=_BINS), 255).astype(np.uint8).tobytes()
+
+
 def _sketches(width: int, n_keys: int):
     orders = mix(np.arange(n_keys, dtype=np.uint64)) | np.uint64(1)
 
@@ -62,12 +69,6 @@ def _sketches(width: int, n_keys: int):
                 flat, sizes = distinct_shingles(data, offsets, width)
                 sets = np.split(flat, np.cumsum(sizes)[:-1])
                 keys = [_group_keys(s, orders) if len(s) else s for s in sets]
-                bins = [
-                    np.minimum(np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=_BINS), 255)
-                    .astype(np.uint8)
-                    .tobytes()
-                    for s in sets
-                ]
                 ends = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -77,7 +78,7 @@ def _sketches(width: int, n_keys: int):
                         pa.array([int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
                         pa.array([int(mix(~s).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
                         pa.ListArray.from_arrays(ends, np.concatenate(keys).view(np.int64)),
-                        pa.array(bins, pa.binary()),
+                        pa.array([_histogram(s) for s in sets], pa.binary()),
                     ],
                     ["doc_id", "text_key", "n_shingles", "set_a", "set_b", "keys", "bins"],
                 )
@@ -86,7 +87,10 @@ def _sketches(width: int, n_keys: int):
 
 
 def _families(percent: int):
-    """From rows sorted by key, edges from each set to the head of its family there."""
+    """From rows sorted by key, edges from each set to the head of its family there.
+
+    A group too long to be held in memory is left as one family, its edges marked ``crowded``.
+    """
 
     def close(sizes, bins, one, many):
         """Whether sets may link: both lengths and histograms within the allowed difference."""
@@ -125,28 +129,91 @@ def _families(percent: int):
                 moved = np.flatnonzero(head != np.arange(end - begin))
                 out.append(np.stack([doc[begin:end][moved], doc[begin:end][head[moved]]]))
             pairs = np.concatenate(out, axis=1) if out else np.zeros((2, 0), np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+            return edges(pairs[0], pairs[1], False)
 
-        waiting = None
+        def edges(a: np.ndarray, b: np.ndarray, crowded: bool) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.full(len(a), crowded))], ["a", "b", "crowded"])
+
+        waiting, crowd = None, None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             waiting = pa.concat_tables([waiting, table]) if waiting else table
             key = waiting["key"].to_numpy()
+            if crowd:
+                more = int(np.searchsorted(key, crowd[0], side="right"))
+                doc = waiting["doc_id"].to_numpy()[:more]
+                yield edges(doc, np.full(more, crowd[1]), True)
+                waiting, key = waiting.slice(more), key[more:]
+                if not len(key):
+                    continue
+                crowd = None
             cut = int(np.argmax(key == key[-1]))
             if cut:
                 yield joined(waiting.slice(0, cut))
                 waiting = waiting.slice(cut)
-            elif len(waiting) > _GROUP_ROWS:
-                # A longer group goes on with its last rows, so memory stays bounded; its
-                # families meet again through them and through the other keys.
-                yield joined(waiting)
-                waiting = waiting.slice(len(waiting) - _GROUP_ROWS // 8)
+            if len(waiting) > _GROUP_ROWS:
+                doc = waiting["doc_id"].to_numpy()
+                crowd = key[-1], doc[0]
+                yield edges(doc, np.full(len(doc), doc[0]), True)
+                waiting = None
         if waiting:
             yield joined(waiting)
 
     return run
 
 
+def _met(keyed: DataFrame, percent: int) -> DataFrame:
+    """Edges (``a``, ``b``, ``crowded``) within the families of each key."""
+    rows = keyed.select("key", "doc_id", "n_shingles", "bins").repartition("key").sortWithinPartitions("key", "doc_id")
+    return rows.mapInArrow(_families(percent), "a long, b long, crowded boolean")
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles) % np.uint64(_COUNTERS)).astype(np.int64)
+
+
+def _by_rarest_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Rows for ``_met`` whose keys are the rarest shingles of each text.
+
+    A set of n shingles that links shares at least percent * n / 100 of them. So, in any one
+    order of all shingles, two linking sets have a common one among the first that are left
+    over by that share, and one more. Rare shingles come first to keep the groups small.
+    Their frequencies are counted by hash; a collision changes the order, not the result.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for _, data, offsets in row_chunks(batch.column("text")):
+                counts += np.bincount(_counter(distinct_shingles(data, offsets, width)[0]), minlength=_COUNTERS)
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["counter", "n"])
+
+    counted = texts.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    uses = np.zeros(_COUNTERS, dtype=np.int64)
+    uses[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in row_chunks(batch.column("text")):
+                flat, sizes = distinct_shingles(data, offsets, width)
+                sets = np.split(flat, np.cumsum(sizes)[:-1])
+                keys = [s[np.lexsort((s, uses[_counter(s)]))][: len(s) + 1 + -percent * len(s) // 100] if len(s) else s for s in sets]
+                ends = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc_id").slice(first, len(sets)),
+                        pa.array(sizes, pa.int64()),
+                        pa.ListArray.from_arrays(ends, np.concatenate(keys).view(np.int64)),
+                        pa.array([_histogram(s) for s in sets], pa.binary()),
+                    ],
+                    ["doc_id", "n_shingles", "keys", "bins"],
+                )
+
+    rows = texts.mapInArrow(rarest, "doc_id long, n_shingles long, keys array<long>, bins binary")
+    return rows.withColumn("key", F.explode("keys"))
+
+
 def _shingle_sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,12 +273,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         .groupBy("set_a", "set_b")
         .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "keys", "bins")))
     )
-    keyed = distinct.select(F.explode("keys").alias("key"), "doc_id", "n_shingles", "bins")
-    near = (
-        keyed.repartition("key")
-        .sortWithinPartitions("key", "doc_id")
-        .mapInArrow(_families(percent), "a long, b long")
-    )
+    near = stored(_met(distinct.withColumn("key", F.explode("keys")), percent), "near")
+    crowded = near.where("crowded").select(F.col("a").alias("doc_id")).distinct()
+    if not crowded.isEmpty():
+        texts = stored(docs.join(crowded, "doc_id", "left_semi").dropDuplicates(["doc_id", "text_key"]), "crowded")
+        near = near.where("not crowded").unionAll(_met(_by_rarest_shingles(texts, width, percent), percent))
     families = stored(connected_components(near, "a", "b"), "families")
     texts = docs.join(families.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     sets = texts.mapInArrow(_shingle_sets(width), "doc_id long, shingles array<long>")

@@ -1,6 +1,7 @@
 import random
 import re
 
+from tablespoon.llm import near_duplicates
 from tablespoon.llm.components import connected_components
 from tablespoon.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 
@@ -69,6 +70,19 @@ def test_large_family_is_joined_in_blocks(spark):
     assert got == brute_force(rows, 3, 90)
 
 
+def test_pairs_meet_where_very_many_sets_share_a_key(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_GROUP_ROWS", 64)
+    # Texts from one template: four words differ by pair, one by text. Most pairs share no key of their own.
+    template = " ".join(f"t{i}" for i in range(195))
+    rows = [(i, f"{template} p{i % 1000} q{i % 1000} r{i % 1000} s{i % 1000} own{i}", None) for i in range(2000)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), 1, 98).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {(r["doc_id"], r["component_id"]) for r in got} == {(i, i % 1000) for i in range(2000)}
+
+
 def test_rows_without_id_and_repeated_rows(spark):
     rows = [(None, "a b c d", None), (4, "a b c d", None), (4, "a b c d", None), (None, None, None), (None, "x", None)]
     got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), 3, 90).collect()
