@@ -1,9 +1,9 @@
 """Exact top-k search by inner product over vector approximations.
 
-Candidates are stored twice: as exact integer vectors and as coarse cells. A scan of the
-cells bounds every score from above. Exact vectors are then read in the order of those
-bounds, until the k-th best exact score is above every bound that is left. The result is
-therefore exact, however coarse the cells.
+Each block of work gets its candidates' exact integer vectors and rounds them to coarse cells
+there. The cells bound every score from above. Exact scores are then computed in the order of
+those bounds, until the k-th best is above every bound that is left. The result is therefore
+exact, however coarse the cells. The bounds save exact scores, not reading.
 
 Queries and candidates are dealt into blocks of bounded size, and each pair of blocks is one
 group of work, so neither side has to fit in one place.
