@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablespoon.llm.benchmark_leaks import find_leaks
+from tablespoon.llm.byte_pairs import decode_tokens, encode_texts
 from tablespoon.llm.line_quality import held_out, learn_quality, with_quality_score
 from tablespoon.llm.main_text import extract_main_text
 from tablespoon.llm.mixing import mix_sources
@@ -81,3 +82,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document; those found with one source only look live."""
     return scan_secrets(_table(spark, folder, "documents"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and hash of every document's tokens, and the hash of what they decode to."""
+    decoded = decode_tokens(encode_texts(_table(spark, folder, "documents")))
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
