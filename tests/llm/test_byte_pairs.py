@@ -28,7 +28,7 @@ def plain():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(alphabet=st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from(" \n\x1c\x85 　'sa-1é漢"))))
+@given(st.text(alphabet=st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from(" \n\x1c\x85\u2003\u3000'sa-1é漢"))))
 def test_same_ids_as_the_plain_encoder(plain, text):
     coder = load_byte_pairs(default_ranks_file())
     ids = coder.encode(text)
