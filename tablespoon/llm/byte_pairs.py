@@ -6,13 +6,14 @@ each match of the split pattern. Decoding reverses the byte table. A token may h
 of a character; its span then covers the whole character, and ids cut off within one decode
 to a replacement character.
 
-Words come back often, so each worker keeps the ids of those it has met. Texts are cut for
-this only where white space follows another character, where no match can go on, so the ids
-are those of the whole text.
+Words come back often, so each worker keeps the ids of those it has met lately. Texts are cut
+for this only where white space follows another character, where no match can go on, so the
+ids are those of the whole text.
 """
 
 from __future__ import annotations
 
+import array
 import base64
 import functools
 import hashlib
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
@@ -31,8 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The characters with the Unicode property White_Space.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-_KEPT_WORDS = 200_000
-_KEPT_LENGTH = 40
+_KEPT_CHARACTERS = 2_000_000
 _CHUNK_IDS = 1 << 20
 
 
@@ -51,11 +52,24 @@ class BytePairs:
 
     def __init__(self, ranks_file: str, pattern: str = SPLIT_PATTERN):
         with open(ranks_file, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        table = byte_characters()
+            self._ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self._pattern = pattern
+        self._ascii_matches = regex.compile(pattern).findall
+        self._written = dict(enumerate(byte_characters()))
+        self._tokens = {rank: token for token, rank in self._ranks.items()}
+        self._sizes = np.zeros(max(self._tokens) + 1, dtype=np.int64)
+        for rank, token in self._tokens.items():
+            self._sizes[rank] = len(token)
+        self._known: dict[str, bytes] = {}
+        self._known_before: dict[str, bytes] = {}
+        self._known_characters = 0
+
+    @functools.cached_property
+    def _tokenizer(self) -> Tokenizer:
+        ranks = self._ranks
 
         def written(token: bytes) -> str:
-            return "".join(table[b] for b in token)
+            return token.decode("latin-1").translate(self._written)
 
         # Any two neighbours merge if the vocabulary holds their union, however it was cut.
         merges = []
@@ -65,33 +79,40 @@ class BytePairs:
             halves.sort(key=lambda h: (ranks[h[0]], ranks[h[1]]))
             merges += [(written(left), written(right)) for left, right in halves]
         vocabulary = {written(token): rank for token, rank in ranks.items()}
-        self._tokenizer = Tokenizer(models.BPE(vocab=vocabulary, merges=merges, ignore_merges=True))
-        self._tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+        tokenizer = Tokenizer(models.BPE(vocab=vocabulary, merges=merges, ignore_merges=True))
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
             [
-                pre_tokenizers.Split(Regex(pattern), "isolated"),
+                pre_tokenizers.Split(Regex(self._pattern), "isolated"),
                 pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
             ]
         )
-        byte_of = {character: b for b, character in enumerate(table)}
-        self._tokens = {rank: bytes(byte_of[c] for c in token) for token, rank in vocabulary.items()}
-        self._sizes = np.zeros(max(self._tokens) + 1, dtype=np.int64)
-        for rank, token in self._tokens.items():
-            self._sizes[rank] = len(token)
-        self._known: dict[str, bytes] = {}
-
-    def _encode_word(self, word: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(word) <= _KEPT_LENGTH:
-            if len(self._known) >= _KEPT_WORDS:
-                self._known.clear()
-            self._known[word] = ids
-        return ids
+        return tokenizer
+
+    @functools.cached_property
+    def _model(self) -> models.Model:
+        return self._tokenizer.model
+
+    def _word_ids(self, word: str) -> list[int]:
+        if not word.isascii():
+            return self._tokenizer.encode(word, add_special_tokens=False).ids
+        # Every library agrees on the classes of ASCII characters, and merging alone is quicker.
+        return [
+            token.id
+            for match in self._ascii_matches(word)
+            for token in self._model.tokenize(match.translate(self._written))
+        ]
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``, as little-endian unsigned 32-bit integers."""
-        known = self._known
-        words = (known.get(word) or self._encode_word(word) for word in _WORD.findall(text))
-        return np.frombuffer(b"".join(words), dtype="<u4")
+        words, known = _WORD.findall(text), self._known
+        for word in set(words).difference(known):
+            ids = self._known_before.get(word)
+            known[word] = ids or array.array("I", self._word_ids(word)).tobytes()
+            self._known_characters += len(word)
+        ids = np.frombuffer(b"".join(map(known.__getitem__, words)), dtype=np.uint32)
+        if self._known_characters > _KEPT_CHARACTERS:
+            self._known_before, self._known, self._known_characters = known, {}, 0
+        return ids.astype("<u4", copy=False)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that ``ids`` stand for."""
