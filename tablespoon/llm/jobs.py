@@ -15,6 +15,7 @@ from tablespoon.llm.pseudonyms import pseudonymise_texts
 from tablespoon.llm.repeated_lines import drop_repeated_lines
 from tablespoon.llm.secrets import scan_secrets
 from tablespoon.llm.sharding import assign_shards
+from tablespoon.llm.vector_codes import compress_vectors
 from tablespoon.llm.vector_search import integer_vector, top_matches
 
 GOOD_ENOUGH = 0.3
@@ -88,3 +89,8 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Number and hash of every document's tokens, and the hash of what they decode to."""
     decoded = decode_tokens(encode_texts(_table(spark, folder, "documents")))
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte code of every vector, with the error that it leaves."""
+    return compress_vectors(_table(spark, folder, "embeddings"))
