@@ -15,6 +15,7 @@ from tablespoon.llm.pseudonyms import pseudonymise_texts
 from tablespoon.llm.repeated_lines import drop_repeated_lines
 from tablespoon.llm.secrets import scan_secrets
 from tablespoon.llm.sharding import assign_shards
+from tablespoon.llm.source_divergence import audit_sources
 from tablespoon.llm.vector_codes import compress_vectors
 from tablespoon.llm.vector_search import integer_vector, top_matches
 
@@ -94,3 +95,8 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Four-byte code of every vector, with the error that it leaves."""
     return compress_vectors(_table(spark, folder, "embeddings"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that mark each source."""
+    return audit_sources(_table(spark, folder, "documents"))
