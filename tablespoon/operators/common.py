@@ -9,6 +9,8 @@ only rows equal in every column collapse.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,3 +64,28 @@ def line_totals_per_order(items: DataFrame, t: Tables | None = None) -> DataFram
             F.sum(line_quantity()).cast("bigint").alias("total_quantity"),
         )
     )
+
+
+def first_rows(rows: DataFrame, keys: list[list[str]], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``_place`` of every row that loads when rows come in that order and one is
+    refused if a loaded row has its value of any key. A key with a null clashes with nothing.
+
+    A row that comes first for all its keys is sure to load, and rows that share a key with it
+    are sure not to. Settling both and looking again at the rest gives the same result as
+    loading one by one, in a few passes over ever fewer rows. ``keep`` stores each pass.
+    """
+    columns = list(dict.fromkeys(c for key in keys for c in key))
+    left = keep(rows.select("_place", *columns))
+    loaded = left.select("_place").limit(0)
+    while not left.isEmpty():
+        ranked, first = left, F.lit(True)
+        for i, key in enumerate(keys):
+            firsts = left.dropna(subset=key).groupBy(*key).agg(F.min("_place").alias(f"_first_{i}"))
+            ranked = ranked.join(firsts, key, "left")
+            first = first & F.coalesce(F.col("_place") == F.col(f"_first_{i}"), F.lit(True))
+        fresh = keep(ranked.where(first).select("_place", *columns))
+        loaded = loaded.unionAll(fresh.select("_place"))
+        for key in (["_place"], *keys):
+            left = left.join(fresh.select(*key), key, "left_anti")
+        left = keep(left)
+    return loaded

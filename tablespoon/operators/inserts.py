@@ -2,20 +2,25 @@
 
 New rows are checked as a batch before anything is written: field rules (the
 edit form's required fields, lengths and ranges), references (every foreign key
-must name an existing stored parent), and unique keys (against stored rows and against the other new rows).
-Accepted rows get dense keys above the table's largest key; rejected rows are
+must name an existing stored parent), and unique keys (against stored rows). Rows that pass and share
+a unique value are settled in the order of their requests: the first is added, as if rows came one by one.
+Accepted rows get dense keys above the table's largest key ever; rejected rows are
 reported with their reasons and written nowhere.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablespoon.functions.expressions import cooking_minutes, strip_ws
 from tablespoon.functions.keys import assign_dense_keys
+from tablespoon.operators.common import first_rows
 from tablespoon.schema import CORE_TABLES, FOREIGN_KEYS, SPECS
+from tablespoon.sources.key_marks import last_keys
 from tablespoon.sources.tables import Tables
 
 # Columns that the edit form strips of surrounding white space before saving.
@@ -31,7 +36,7 @@ def _field_checks(table: str) -> list[tuple[str, Column]]:
     spec = SPECS[table]
     checks = []
     for c in spec.required:
-        if c == spec.first_column:
+        if (c,) == spec.key:  # generated
             continue
         col = F.col(c)
         missing = col.isNull()
@@ -51,12 +56,19 @@ def _field_checks(table: str) -> list[tuple[str, Column]]:
     return checks
 
 
-def check_inserts(t: Tables, table: str, rows: DataFrame) -> DataFrame:
+def _checkpointed(df: DataFrame) -> DataFrame:
+    return df.checkpoint()
+
+
+def check_inserts(
+    t: Tables, table: str, rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = _checkpointed
+) -> DataFrame:
     """``rows`` (a ``row_ref`` column plus any of the table's other columns) as they would be
     stored, with ``ok``, ``reasons`` and, for accepted rows, their new key.
 
     Only single-column keys are generated; order lines (keyed by order and dish) must
-    give both ids.
+    give both ids. Rows are taken in the order of ``row_ref``, which is unique. ``keep`` stores the
+    passes that settle rows asking for the same unique value.
     """
     spec = SPECS[table]
     key = spec.first_column
@@ -89,9 +101,8 @@ def check_inserts(t: Tables, table: str, rows: DataFrame) -> DataFrame:
         flag = f"_has_{column}"
         shaped = shaped.join(parents.withColumn(flag, F.lit(True)), column, "left")
         checks.append((f"unknown {column}", F.col(column).isNotNull() & F.col(flag).isNull()))
-    unique_sets = list(spec.unique) + ([] if generated else [spec.key])
-    for cols_set in unique_sets:
-        names = list(cols_set)
+    unique_sets = [list(names) for names in (*spec.unique, *(() if generated else (spec.key,)))]
+    for names in unique_sets:
         flag = "_taken_" + "_".join(names)
         stored = (
             t[table].select(*names)
@@ -99,25 +110,38 @@ def check_inserts(t: Tables, table: str, rows: DataFrame) -> DataFrame:
             .distinct()
             .withColumn(flag, F.lit(True))
         )
-        batch = shaped.groupBy(*names).agg(F.count(F.lit(1)).alias(flag + "_n"))
-        shaped = shaped.join(stored, names, "left").join(batch, names, "left")
-        not_null = F.lit(True)
-        for n in names:
-            not_null = not_null & F.col(n).isNotNull()
-        checks.append(
-            (f"duplicate {','.join(names)}", not_null & (F.col(flag).isNotNull() | (F.col(flag + "_n") > 1)))
-        )
+        shaped = shaped.join(stored, names, "left")
+        checks.append((f"duplicate {','.join(names)}", F.col(flag).isNotNull()))
     reasons = F.array_compact(
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks])
     )
-    evaluated = shaped.withColumn("reasons", reasons).withColumn("ok", F.size("reasons") == 0)
+    evaluated = shaped.withColumn("reasons", reasons)
+    if unique_sets:
+        evaluated = _settle_clashes(evaluated.select("row_ref", *cols, "reasons"), unique_sets, keep)
+    evaluated = evaluated.withColumn("ok", F.size("reasons") == 0)
     if generated:
-        base = int(t[table].agg(F.max(key)).first()[0] or 0)
+        base = last_keys(t, [table])[table]
         keys = assign_dense_keys(evaluated.filter("ok").select("row_ref"), ["row_ref"], base, key)
         evaluated = evaluated.join(keys, "row_ref", "left")
     return evaluated.select("row_ref", "ok", "reasons", *spec.columns)
 
 
+def _settle_clashes(
+    rows: DataFrame, unique_sets: list[list[str]], keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``rows`` with a reason added where an earlier accepted row has the same unique value."""
+    rows = keep(rows)
+    valid = rows.where(F.size("reasons") == 0).withColumn("_place", F.col("row_ref"))
+    accepted = rows.join(first_rows(valid, unique_sets, keep).withColumnRenamed("_place", "row_ref"), "row_ref", "left_semi")
+    found = []
+    for i, names in enumerate(unique_sets):
+        holders = accepted.dropna(subset=names).select(*names, F.col("row_ref").alias(f"_holder_{i}"))
+        rows = rows.join(holders, names, "left")
+        found.append(F.when(F.col(f"_holder_{i}") < F.col("row_ref"), F.lit(f"duplicate {','.join(names)}")))
+    reasons = F.array_union("reasons", F.array_compact(F.array(*found)))
+    return rows.withColumn("reasons", reasons)
+
+
 def with_accepted(t: Tables, table: str, checked: DataFrame) -> Tables:
     """The bundle with the accepted rows of ``check_inserts`` appended to ``table``."""
     new_rows = checked.filter("ok").select(*SPECS[table].columns)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablespoon.functions.keys import assign_dense_keys
 from tablespoon.schema import SPECS
+from tablespoon.sources.key_marks import last_keys
 from tablespoon.sources.tables import Tables
 
 # Demo order statuses (invented names): new, cooking, packed, on the way, handed over, called off.
@@ -73,10 +74,6 @@ def _text(value) -> str:
     return str(value).lower() if isinstance(value, bool) else str(value)
 
 
-def _max_key(df: DataFrame, key: str) -> int:
-    return int(df.agg(F.max(key)).first()[0] or 0)
-
-
 def _conform(df: DataFrame, name: str) -> DataFrame:
     schema = SPECS[name].schema
     return df.select(
@@ -106,7 +103,7 @@ def seed_reference_data(t: Tables) -> tuple[DataFrame, Tables]:
     name = SEED_RESTAURANT[0]
     existing = t.restaurants.filter(F.col("name") == name).agg(F.min("restaurant_id")).first()[0]
     if existing is None:
-        restaurant_id = _max_key(t.restaurants, "restaurant_id") + 1
+        restaurant_id = last_keys(t, ["restaurants"])["restaurants"] + 1
         new_restaurants = _frame(
             t,
             "restaurants",
@@ -132,7 +129,7 @@ def seed_reference_data(t: Tables) -> tuple[DataFrame, Tables]:
             ["_seq", "restaurant_id", "name", "description", "cooking_time", "is_available"],
         )
         new_dishes = assign_dense_keys(
-            menu, ["_seq"], _max_key(t.dishes, "dish_id"), "dish_id"
+            menu, ["_seq"], last_keys(t, ["dishes"])["dishes"], "dish_id"
         ).drop("_seq")
 
     def if_empty(table: str, rows: list[tuple], columns: list[str], key: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablespoon.operators.common import first_rows
 from tablespoon.operators.quality import breaks_field_rules
 from tablespoon.plans.ingest import conform
 from tablespoon.schema import CORE_TABLES, FOREIGN_KEYS, SPECS
@@ -30,32 +31,6 @@ LOAD_ORDER = (
 )
 
 
-def first_rows(rows: DataFrame, keys: list[list[str]], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The ``_place`` of every row that loads when rows come in that order and one is
-    refused if a loaded row has its value of any key.
-
-    A row that comes first for all its keys is sure to load, and rows that share a key with it
-    are sure not to. Settling both and looking again at the rest gives the same result as
-    loading one by one, in a few passes over ever fewer rows. ``keep`` stores each pass.
-    Keys are not null.
-    """
-    columns = list(dict.fromkeys(c for key in keys for c in key))
-    left = keep(rows.select("_place", *columns))
-    loaded = left.select("_place").limit(0)
-    while not left.isEmpty():
-        ranked = left
-        for i, key in enumerate(keys):
-            ranked = ranked.join(left.groupBy(*key).agg(F.min("_place").alias(f"_first_{i}")), key)
-        for i in range(len(keys)):
-            ranked = ranked.where(F.col("_place") == F.col(f"_first_{i}"))
-        fresh = keep(ranked.select("_place", *columns))
-        loaded = loaded.unionAll(fresh.select("_place"))
-        for key in keys:
-            left = left.join(fresh.select(*key), key, "left_anti")
-        left = keep(left)
-    return loaded
-
-
 def with_cause(rows: DataFrame, name: str, loaded: dict[str, DataFrame], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add ``cause``, the first reason why a row of table ``name`` can't load, or null.
 

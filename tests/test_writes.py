@@ -4,6 +4,7 @@ All names, phones and amounts are made up for the tests.
 """
 
 import os
+import random
 from datetime import datetime
 from decimal import Decimal
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tablespoon import jobs
 from tablespoon.operators import changes, deletes, detailed, intake, quality, seed
 from tablespoon.plans import ingest
-from tablespoon.schema import SPECS
+from tablespoon.schema import CORE_TABLES, SPECS
 from tablespoon.session import new_run_folder
 from tablespoon.sources import csv_export
 from tablespoon.sources.snapshot import write_snapshot
@@ -468,3 +469,41 @@ def test_csv_of_a_report_keeps_its_order(spark, small_dir, tmp_path):
         lines += spark.read.csv(path, header=True, multiLine=True, escape='"').select("order_id").collect()
     want = detailed.orders_detailed(Tables.from_folder(spark, small_dir)).select("order_id").collect()
     assert [int(r[0]) for r in lines] == [r[0] for r in want]
+
+
+def _insert_one_by_one(t, rows):
+    """Accepted references when couriers are added one at a time."""
+    taken = {(c, r[c]) for r in t.couriers.collect() for c in ("phone_number", "car_number")}
+    accepted = set()
+    for ref, phone, name, car in sorted(rows):
+        values = {("phone_number", phone), ("car_number", car)}
+        if phone and name and car and not values & taken:
+            taken |= values
+            accepted.add(ref)
+    return accepted
+
+
+def test_inserts_equal_adding_rows_one_by_one(spark):
+    from tablespoon.operators import inserts
+
+    t = bundle(spark, couriers=[(3, "+1", "Олег", "Тест", "К1", None, None, True)])
+    rng = random.Random(2)
+    rows = [
+        (i, f"+{rng.randint(1, 60)}", rng.choice(["Ян", "Ян", ""]), f"К{rng.randint(1, 60)}") for i in range(1, 121)
+    ]
+    df = spark.createDataFrame(rows, "row_ref long, phone_number string, first_name string, car_number string")
+    df = df.withColumn("last_name", F.lit("Тест"))
+    outcome, new = inserts.insert_records(t, "couriers", df)
+    got = {r.row_ref: r for r in outcome.collect()}
+    assert len(got) == len(rows)
+    assert {i for i, r in got.items() if r.ok} == _insert_one_by_one(t, rows)
+    assert all(r.reasons for r in got.values() if not r.ok)
+    assert new.couriers.count() == 1 + sum(r.ok for r in got.values())
+
+
+def test_csv_holds_maps_as_json(spark):
+    path = f"{new_run_folder(spark, 'csv')}/maps"
+    df = spark.createDataFrame([(1, {"a": 2}), (2, None)], "id long, counts map<string, long>")
+    csv_export.write_csv(df, path)
+    got = {tuple(r) for r in csv_export.read_csv_text(spark, path, df.columns).collect()}
+    assert got == {("1", '{"a":2}'), ("2", None)}
