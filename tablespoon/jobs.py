@@ -28,7 +28,7 @@ from tablespoon.operators import (
     statistical,
 )
 from tablespoon.operators.common import unique_requests
-from tablespoon.plans import constraints, ingest, nightly
+from tablespoon.plans import constraints, daily_totals, ingest, monthly, nightly
 from tablespoon.plans import report_pack as reports
 from tablespoon.schema import CORE_TABLES, EDITABLE_TABLES
 from tablespoon.session import new_run_folder
@@ -290,6 +290,21 @@ def nightly_update(spark: SparkSession, folder: str) -> DataFrame:
     return write_result(spark, nightly.nightly_update(spark, folder, out), out, "row_counts")
 
 
+def refresh_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals per day and status after the nightly changes; only touched days are recounted."""
+    out = _run(spark, "refresh_daily_totals")
+    return write_result(spark, daily_totals.refresh_daily_totals(spark, folder, out), out, "refreshed")
+
+
+def monthly_order_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Store orders by month, then take in the request feed; rows per month, and those the intake wrote."""
+    t = _tables(spark, folder)
+    out = _run(spark, "monthly_order_intake")
+    monthly.save_by_month(t, f"{out}/before")
+    monthly.take_in_orders(spark, f"{out}/before", t.order_requests, f"{out}/after")
+    return monthly.months_written(spark, f"{out}/after")
+
+
 def ingest_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     out = _run(spark, "ingest")
     counts = ingest.ingest_raw_tables(spark, folder, f"{out}/snapshot")

@@ -156,20 +156,19 @@ def orders_statistics(t: Tables, orders: DataFrame | None = None,
     """
     orders = t.food_orders if orders is None else orders
     deliveries = t.deliveries if deliveries is None else deliveries
+    per_status = unique_orders(orders.select("order_id", "status_id"), t).groupBy("status_id").agg(F.count("*").alias("n"))
+    return summarise_orders(t, per_status, deliveries.agg(F.count("delivery_time").alias("n")))
+
+
+def summarise_orders(t: Tables, per_status: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The order summary from the number ``n`` of orders per status_id and that of delivered ones."""
     per_status = (
-        unique_orders(orders.select("order_id", "status_id"), t)
-        .groupBy("status_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .join(t.statuses, "status_id", "left")
+        per_status.join(t.statuses, "status_id", "left")
         .groupBy("status_name")
         .agg(F.sum("n").alias("n"))
         .select(F.lit("status").alias("kind"), "status_name", "n")
     )
-    delivered = deliveries.agg(
-        F.lit("delivered").alias("kind"),
-        F.lit(None).cast("string").alias("status_name"),
-        F.count("delivery_time").alias("n"),
-    )
+    delivered = delivered.select(F.lit("delivered").alias("kind"), F.lit(None).cast("string").alias("status_name"), "n")
     return fold_order_statistics(per_status.unionByName(delivered))
 
 
