@@ -28,7 +28,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``. The first occurrence is the one in the smallest
     ``doc_id`` (null last), then the earliest in its text. A line goes if any repeated
     window covers it, so overlapping windows remove a longer passage as one. Lines are
-    compared with surrounding blanks removed; windows without any other character and texts of
+    compared with surrounding white space removed; windows without any other character and texts of
     fewer than three lines are left alone.
 
     Returns ``doc_id``, ``text`` (what is left; null stays null), ``n_lines`` and
@@ -37,7 +37,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = F.split("text", "\n", -1)
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("mark"))
-    trimmed = F.transform(lines, lambda line: F.trim(line))
+    trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\r\v\f\xa0")))
     windows = stored(
         texts.where(F.size(lines) >= _LINES)
         .select("doc_id", "mark", trimmed.alias("lines"))

@@ -45,3 +45,9 @@ def test_equal_rows_count_once(spark):
 
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_blank_lines_of_any_kind_are_no_passage(spark):
+    text = "a\r\n\r\n\t\n \r\n\r\nb"
+    rows = spark.createDataFrame([(1, text), (2, text.replace("a", "c").replace("b", "d"))], "doc_id long, text string")
+    assert {r["text"] for r in drop_repeated_lines(rows).collect()} == {text, text.replace("a", "c").replace("b", "d")}
