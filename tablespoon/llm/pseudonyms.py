@@ -119,17 +119,21 @@ def _iban(text: str, key: bytes) -> str | None:
 
 def _date(text: str, key: bytes) -> str | None:
     parts = [int(p) for p in re.split(r"\D", text)]
-    if text[4] == "-":
-        order = (0, 1, 2)
-    else:
-        order = (2, 0, 1) if text[2] == "/" else (2, 1, 0)  # month first with slashes
+    # With slashes the month comes first, unless only the other reading gives a month.
+    day_first = text[2] == "." or (text[2] == "/" and parts[0] > 12)
+    order = (0, 1, 2) if text[4] == "-" else (2, 1, 0) if day_first else (2, 0, 1)
     try:
         day = (date(*(parts[i] for i in order)) - _FIRST_DAY).days
     except ValueError:
         return None
     if not 0 <= day < _DAYS:
         return None
-    new = _FIRST_DAY + timedelta(days=permute(day, _DAYS, key, "date"))
+    while True:
+        day = permute(day, _DAYS, key, "date")
+        new = _FIRST_DAY + timedelta(days=day)
+        # A day-first date with slashes stays one that can't be read month first.
+        if not (day_first and text[2] == "/") or new.day > 12:
+            break
     fields = {order[0]: f"{new.year:04d}", order[1]: f"{new.month:02d}", order[2]: f"{new.day:02d}"}
     return _fill(text, "".join(fields[i] for i in range(3)))
 
@@ -169,13 +173,19 @@ _KINDS: dict[str, Callable[[str, bytes], str | None]] = {
 
 def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
     """``text`` with its personal values replaced, and how many there were."""
-    found = 0
-
-    def number(match: re.Match) -> str:
-        nonlocal found
-        new = _KINDS[match.lastgroup](match[0], key)
-        found += new is not None
-        return match[0] if new is None else new
+    found, parts, done, start = 0, [], 0, 0
+    while match := NUMBER.search(text, start):
+        value = match[0]
+        new = _KINDS[match.lastgroup](value, key)
+        while new is None and match.lastgroup == "iban" and " " in value:
+            value = value.rpartition(" ")[0]  # the words after an IBAN may look like a part of it
+            new = _iban(value, key)
+        start = match.start() + 1
+        if new is not None:
+            parts += [text[done : match.start()], new]
+            done = start = match.start() + len(value)
+            found += 1
+    text = "".join([*parts, text[done:]])
 
     def email(match: re.Match) -> str:
         nonlocal found
@@ -184,7 +194,6 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
         local, _, host = _letters(f"{match[1]}@{name}", key, "email").partition("@")
         return f"{local}@{host}.{top}"
 
-    text = NUMBER.sub(number, text)
     return (EMAIL.sub(email, text) if "@" in text else text), found
 
 

@@ -57,3 +57,25 @@ def test_table(spark):
     assert [r["doc_id"] for r in got] == [r[0] for r in rows]
     assert got[0]["text"] == got[2]["text"] != rows[0][1] and got[1]["text"] is None
     assert pseudonymise_texts(spark.createDataFrame([], "doc_id long, text string"), "k").collect() == []
+
+
+@pytest.mark.parametrize("after", ["", " IS MINE", " 12 EUR", " BIC", " ABCD", " 1234 5678 X", ", 12", ".", ") OK"])
+@pytest.mark.parametrize("iban", ["FR14 2004 1010 0505 0001 3M02 606", "DE89 3704 0044 0532 0130 00", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034"])
+def test_replaces_ibans_whatever_follows(iban, after):
+    new, n = pseudonymise(f"Pay {iban}{after}", KEY)
+    assert n == 1 and iban not in new and new.endswith(after)
+    plain = new[4 : len(new) - len(after)].replace(" ", "")
+    assert _iban_checksum(plain[:2], plain[4:]) == int(plain[2:4])
+
+
+def test_words_after_an_iban_are_searched_too():
+    new, n = pseudonymise("BE68 5390 0754 7034 4111 1111 1111 1111 and AB12 4111 1111 1111 1111", KEY)
+    assert n == 3 and "4111" not in new and "7034" not in new
+
+
+def test_dates_with_the_day_first():
+    days = [f"{d}/{m:02d}/{y}" for d in range(13, 29) for m in range(1, 13) for y in (1950, 1999)]
+    new = [pseudonymise(f"born {d}.", KEY) for d in days]
+    assert all(n == 1 for _, n in new) and len({text for text, _ in new}) == len(days)
+    assert all(int(text[5:7]) > 12 and 1 <= int(text[8:10]) <= 12 for text, _ in new)
+    assert pseudonymise("13/13/1999", KEY) == ("13/13/1999", 0)
