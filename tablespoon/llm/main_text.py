@@ -34,14 +34,17 @@ _INLINE = {
 }
 # Elements that give the region of what they hold.
 _REGIONS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "figcaption", "fieldset", "article", "main", "section", "div", "ul", "ol", "table"}
-_OUTSIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "fieldset"}
-_OUTSIDE_WORDS = re.compile(
-    r"""(?<![a-z])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|header|footer|side-?bar|aside|cookies?|consent|notice|gdpr
+_OUTSIDE = {"nav", "header", "footer", "aside", "menu", "dialog"}
+# Names of a region outside the article, such as "site-header" or "comments-list". A name that only
+# tells what a page has or does, such as "has-sidebar" or "header-fixed", is none.
+_OUTSIDE_NAME = re.compile(
+    r"""(?:^|\s)(?!(?:has|with|no|is|without)[-_])(?:[\w-]*[-_])?(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|header|footer|side-?bar|aside|cookies?|consent|notice|gdpr
     |popup|modal|overlay|comments?|disqus|repl(?:y|ies)|respond|share|sharing|social|related|recommend\w*|newsletter|subscribe|signup|login
-    |breadcrumbs?|pagination|pager|widget|copyright|hidden|search|toolbar|navigation|complementary|contentinfo)(?![a-z])|display:\s*none""",
+    |breadcrumbs?|pagination|pager|widget|copyright|hidden|search|toolbar|navigation|complementary|contentinfo)
+    (?:[-_](?:area|bar|block|box|container|inner|links?|list|section|wrap(?:per)?|\d+))*(?=\s|$)|display:\s*none""",
     re.IGNORECASE | re.VERBOSE,
 )
-_PLAIN, _ARTICLE, _OUT = 0, 1, 2
+_PLAIN, _ARTICLE, _OUT, _FORM = 0, 1, 2, 3
 
 # Made-up pages as runs of blocks: words, words inside links, region, belongs to the article.
 _LABELLED_PAGES = [
@@ -57,6 +60,12 @@ _LABELLED_PAGES = [
     [(2, 0, 0, 1), (3, 0, 0, 1)],
     [(6, 6, 0, 0), (5, 5, 0, 0), (7, 7, 0, 0)],
     [(300, 0, 2, 0), (2, 2, 2, 0)],
+    # Forms: some hold a few fields, some the whole page.
+    [(6, 0, 1, 1), (70, 2, 1, 1), (3, 0, 3, 0), (12, 0, 3, 0), (2, 0, 3, 0), (1, 0, 3, 0)],
+    [(80, 3, 0, 1), (2, 0, 3, 0), (9, 1, 3, 0), (2, 0, 3, 0)],
+    [(2, 2, 3, 0), (3, 3, 3, 0), (5, 0, 3, 1), (60, 2, 3, 1), (2, 0, 3, 1), (45, 5, 3, 1), (30, 0, 3, 1), (4, 4, 3, 0), (3, 3, 3, 0)],
+    [(3, 3, 3, 0), (8, 0, 3, 1), (150, 9, 3, 1), (25, 0, 3, 1), (90, 0, 3, 1), (7, 7, 3, 0)],
+    [(4, 0, 3, 0), (3, 0, 3, 0), (14, 0, 3, 0), (2, 0, 3, 0)],
 ]
 
 
@@ -102,11 +111,13 @@ def text_blocks(page: str) -> list[tuple[str, float, int]]:
         if tag not in _REGIONS:
             continue
         if not closes:
-            named = " ".join(a[2] or a[1] for a in _ATTRIBUTE.finditer(match["rest"]))
-            if region == _OUT or tag in _OUTSIDE or _OUTSIDE_WORDS.search(named):
+            named = " ".join((a[2] or a[1]).strip("\"'") for a in _ATTRIBUTE.finditer(match["rest"]))
+            if tag in _OUTSIDE or _OUTSIDE_NAME.search(named):
                 region = _OUT
-            elif tag in ("article", "main"):
+            elif tag == "main" or (tag == "article" and region != _OUT):
                 region = _ARTICLE
+            elif tag in ("form", "fieldset") and region != _OUT:
+                region = _FORM
             open_regions.append((tag, region))
         elif any(name == tag for name, _ in open_regions):
             while open_regions.pop()[0] != tag:
@@ -120,7 +131,7 @@ def block_features(words: np.ndarray, links: np.ndarray, regions: np.ndarray) ->
     """Word count and link density of each block, the one before and the one after; region flags."""
     own = np.stack([words, links], axis=1).astype(float)
     edge = np.zeros((1, 2))
-    flags = np.stack([regions == _ARTICLE, regions == _OUT], axis=1)
+    flags = np.stack([regions == _ARTICLE, regions == _OUT, regions == _FORM], axis=1)
     return np.concatenate([np.concatenate([edge, own[:-1]]), own, np.concatenate([own[1:], edge]), flags], axis=1)
 
 

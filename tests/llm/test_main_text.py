@@ -32,6 +32,36 @@ def test_keeps_the_article_only(page):
     assert main_text(page, TREE) == TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="layout has-sidebar">{MENU}<article>{ARTICLE}</article></div>',
+        f'<article class="post comments-open">{ARTICLE}<ol class="comments-list"><li>I liked this text a lot</li></ol></article>',
+        f'<div class="header-fixed"><div class="site-header">Our site</div><article>{ARTICLE}</article></div>',
+        f'<main class="with-banner">{ARTICLE}</main>',
+        f'<form action="/page">{MENU}<article>{ARTICLE}</article></form>',
+    ],
+)
+def test_names_that_only_describe_a_page(page):
+    assert main_text(page, TREE) == TEXT
+
+
+def test_forms_are_told_apart_by_length_and_neighbours():
+    """The same two words stay between long paragraphs and go between the fields of a form."""
+    long = "many plain words stand in this long paragraph " * 6
+    page = f"<form>{MENU}<p>{long}</p><p>Well then.</p><p>{long}</p></form>"
+    assert main_text(page, TREE) == f"{long}Well then. {long}".strip()
+    assert main_text("<form><p>Your name</p><p>Well then.</p><p>Your address</p></form>", TREE) == ""
+
+
+def test_tree_asks_for_word_counts_and_neighbours():
+    def asked(tree):
+        return {tree[0]} | asked(tree[2]) | asked(tree[3]) if isinstance(tree, tuple) else set()
+
+    # Features: words and links of the block before, of the block itself, and of the one after.
+    assert 2 in asked(TREE) and asked(TREE) & {0, 1, 4, 5}
+
+
 def test_page_without_semantic_tags():
     words = "many plain words stand in this long paragraph " * 6
     page = f"<table><tr><td>{MENU}</td><td><p>{words}</p><p>{words}</p></td></tr></table>"
