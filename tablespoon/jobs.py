@@ -557,3 +557,11 @@ def restaurant_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def dishes_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
     return insights.dishes_ordered_together(_tables(spark, folder))
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.customer_cohorts(_tables(spark, folder))
+
+
+def courier_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.courier_peak_load(_tables(spark, folder))

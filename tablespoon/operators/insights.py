@@ -6,6 +6,8 @@
   median and 90th percentile of the delay in minutes, and the on-time share.
 * restaurant_reviews: each restaurant's stored rating beside its customers' reviews.
 * dishes_ordered_together: the dishes most often on the same order as each dish.
+* customer_cohorts: how many customers of each first month came back later, and what they spent.
+* courier_peak_load: the most deliveries that each courier had under way at once.
 """
 
 from __future__ import annotations
@@ -157,6 +159,109 @@ def dishes_ordered_together(t: Tables, places: int = 5) -> DataFrame:
     )
 
 
+def customer_cohorts(t: Tables) -> DataFrame:
+    """Per month of a first order and months since: customers who ordered, their share, and revenue.
+
+    Orders are added up per customer and month first, so the window that finds a customer's first
+    month sees one row per month, however often the customer orders.
+    """
+    orders = unique_orders(t.food_orders.select("order_id", "customer_id", "order_time", "total_amount"), t)
+    month = (F.year("order_time") * 12 + F.month("order_time") - 1).alias("month")
+    monthly = (
+        orders.where("customer_id is not null and order_time is not null")
+        .groupBy("customer_id", month)
+        .agg(F.sum("total_amount").alias("revenue"))
+        .withColumn("first", F.min("month").over(Window.partitionBy("customer_id")))
+    )
+    cohorts = monthly.groupBy("first", (F.col("month") - F.col("first")).alias("months_later")).agg(
+        F.count("*").alias("customers"), F.sum("revenue").cast("decimal(22,2)").alias("revenue")
+    )
+    # Everyone ordered in the first month, so that row counts the whole cohort.
+    whole = F.max("customers").over(Window.partitionBy("first"))
+    return cohorts.select(
+        F.format_string("%04d-%02d", F.expr("first div 12").cast("int"), F.col("first") % 12 + 1).alias("first_month"),
+        "months_later",
+        "customers",
+        (F.col("customers") / whole).alias("share"),
+        "revenue",
+    )
+
+
+def courier_peak_load(t: Tables) -> DataFrame:
+    """Per courier: deliveries, the most under way at once, when that first happened, and busy minutes.
+
+    A delivery is under way from its order's time to its own actual time. Its start adds one to the
+    courier's load and its end takes one away. Changes at the same moment are added up before
+    the running total is taken, so an end and a start there don't overlap.
+    """
+    orders = unique_orders(t.food_orders.select("order_id", "order_time"), t)
+    trips = (
+        t.deliveries.where("courier_id is not null and actual_time is not null")
+        .select("order_id", "courier_id", "actual_time")
+        .join(orders, "order_id")
+        .where("actual_time > order_time")
+    )
+    change = F.explode(
+        F.array(
+            F.struct(F.col("order_time").alias("moment"), F.lit(1).alias("step"), F.lit(1).alias("started")),
+            F.struct(F.col("actual_time").alias("moment"), F.lit(-1).alias("step"), F.lit(0).alias("started")),
+        )
+    )
+    moments = (
+        trips.select("courier_id", change.alias("c"))
+        .groupBy("courier_id", "c.moment")
+        .agg(F.sum("c.step").alias("step"), F.sum("c.started").alias("started"))
+    )
+    in_order = Window.partitionBy("courier_id").orderBy("moment")
+    loads = moments.select(
+        "courier_id",
+        "moment",
+        "started",
+        F.sum("step").over(in_order).alias("load"),
+        F.timestamp_diff("MICROSECOND", F.col("moment"), F.lead("moment").over(in_order)).alias("lasts"),
+    )
+    peaks = loads.groupBy("courier_id").agg(
+        F.sum("started").alias("delivery_count"),
+        F.min(F.struct((-F.col("load")).alias("below"), "moment")).alias("peak"),
+        F.sum(F.when(F.col("load") > 0, F.col("lasts"))).alias("busy"),
+    )
+    return t.couriers.select("courier_id").join(peaks, "courier_id", "left").select(
+        "courier_id",
+        F.coalesce("delivery_count", F.lit(0)).alias("delivery_count"),
+        F.coalesce(-F.col("peak.below"), F.lit(0)).alias("peak_load"),
+        F.col("peak.moment").alias("peak_start"),
+        F.coalesce(F.expr("busy div 60000000"), F.lit(0)).alias("busy_minutes"),
+    )
+
+
+CUSTOMER_COHORTS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM food_orders WHERE customer_id IS NOT NULL),
+     f AS (SELECT customer_id, date_trunc('month', min(order_time)) AS first FROM o GROUP BY 1),
+     n AS (SELECT first, count(*) AS customers FROM f GROUP BY 1)
+SELECT strftime(f.first, '%Y-%m') AS first_month,
+       date_diff('month', f.first, o.order_time)::INTEGER AS months_later,
+       count(DISTINCT o.customer_id) AS customers,
+       count(DISTINCT o.customer_id) / any_value(n.customers) AS share,
+       CAST(sum(o.total_amount) AS DECIMAL(22,2)) AS revenue
+FROM o JOIN f ON o.customer_id = f.customer_id JOIN n ON f.first = n.first
+GROUP BY 1, 2
+"""
+COURIER_PEAK_LOAD_SQL = """
+WITH trips AS (SELECT d.delivery_id, d.courier_id, o.order_time AS a, d.actual_time AS b
+               FROM deliveries d JOIN (SELECT DISTINCT order_id, order_time FROM food_orders) o ON d.order_id = o.order_id
+               WHERE d.actual_time > o.order_time),
+     loads AS (SELECT s.courier_id, s.a AS moment, count(DISTINCT x.delivery_id) AS load
+               FROM trips s JOIN trips x ON s.courier_id = x.courier_id AND x.a <= s.a AND x.b > s.a GROUP BY 1, 2),
+     peaks AS (SELECT courier_id, max(load) AS load, arg_min(moment, (-load, moment)) AS moment FROM loads GROUP BY 1),
+     -- Time not yet covered by the courier's earlier deliveries.
+     fresh AS (SELECT courier_id, a, b, max(b) OVER (PARTITION BY courier_id ORDER BY a, b, delivery_id
+                                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy_until FROM trips),
+     busy AS (SELECT courier_id, count(*) AS n,
+                     sum(greatest(0, date_diff('microsecond', greatest(a, coalesce(busy_until, a)), b))) AS us FROM fresh GROUP BY 1)
+SELECT c.courier_id, coalesce(busy.n, 0) AS delivery_count, coalesce(peaks.load, 0) AS peak_load,
+       peaks.moment AS peak_start, coalesce(busy.us // 60000000, 0)::BIGINT AS busy_minutes
+FROM couriers c LEFT JOIN peaks ON c.courier_id = peaks.courier_id LEFT JOIN busy ON c.courier_id = busy.courier_id
+"""
 RESTAURANT_REVIEWS_SQL = """
 WITH served AS (SELECT DISTINCT i.order_id, d.restaurant_id
                 FROM order_items i JOIN dishes d ON i.dish_id = d.dish_id),

@@ -59,6 +59,8 @@ CASES = [
     (jobs.audit_orders, quality.AUDIT_ORDERS_SQL),
     (jobs.restaurant_reviews, insights.RESTAURANT_REVIEWS_SQL),
     (jobs.dishes_ordered_together, insights.DISHES_ORDERED_TOGETHER_SQL),
+    (jobs.customer_cohorts, insights.CUSTOMER_COHORTS_SQL),
+    (jobs.courier_peak_load, insights.COURIER_PEAK_LOAD_SQL),
 ]
 
 
