@@ -8,8 +8,10 @@ than the stage at work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablespoon.llm.benchmark_leaks import without_leaks
+from tablespoon.llm.columns import free_name
 from tablespoon.llm.jobs import GOOD_ENOUGH
 from tablespoon.llm.line_quality import learn_quality, with_quality_score
 from tablespoon.llm.mixing import mixed_documents
@@ -21,7 +23,8 @@ from tablespoon.llm.stored import stored
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     field = learn_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return with_quality_score(docs, field).where(f"quality_score >= {GOOD_ENOUGH}").drop("quality_score")
+    score = free_name(docs, "quality_score")
+    return with_quality_score(docs, field, score).where(F.col(score) >= GOOD_ENOUGH).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

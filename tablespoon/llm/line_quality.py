@@ -184,7 +184,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most: int = 2000) -> LineF
     return fit_line_field(flat.reshape(-1, width), counts, rows["quality"].to_numpy())
 
 
-def _scores(field: LineField):
+def _scores(field: LineField, name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in row_chunks(batch.column("text")):
@@ -194,15 +194,16 @@ def _scores(field: LineField):
                 at = np.cumsum(counts) - counts
                 score = np.add.reduceat(good * weights, at) / np.add.reduceat(weights, at)
                 columns = [c.slice(first, len(counts)) for c in batch.columns]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(score)], [*batch.schema.names, "quality_score"])
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(score)], [*batch.schema.names, name])
 
     return run
 
 
-def with_quality_score(docs: DataFrame, field: LineField) -> DataFrame:
-    """Add ``quality_score``, from 0 to 1, computed from each whole ``text`` alone.
+def with_quality_score(docs: DataFrame, field: LineField, name: str = "quality_score") -> DataFrame:
+    """Add the column ``name``, from 0 to 1, computed from each whole ``text`` alone.
 
-    Null text counts as empty, and an empty text as one empty line.
+    Null text counts as empty, and an empty text as one empty line. ``docs`` must not have a
+    column of that name yet.
     """
-    schema = docs.withColumn("quality_score", F.lit(0.0)).schema
-    return docs.mapInArrow(_scores(field), schema)
+    schema = docs.withColumn(name, F.lit(0.0)).schema
+    return docs.mapInArrow(_scores(field, name), schema)

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablespoon.llm.columns import free_name
 from tablespoon.llm.components import connected_components
 from tablespoon.llm.prefix_tree import prefix_tree_links
 from tablespoon.llm.shingles import distinct_shingles, mix, row_chunks
@@ -305,6 +306,7 @@ def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     """
     heads = near_duplicate_groups(docs, width, percent).where("component_id is null or doc_id = component_id")
     heads = heads.select(F.col("doc_id").alias("head"), "text_key").distinct()
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    same = keyed["doc_id"].eqNullSafe(heads["head"]) & (keyed["text_key"] == heads["text_key"])
-    return keyed.join(heads, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).drop("text_key")
+    key = free_name(docs, "text_key")
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    same = keyed["doc_id"].eqNullSafe(heads["head"]) & (keyed[key] == heads["text_key"])
+    return keyed.join(heads, same, "left_semi").dropDuplicates(["doc_id", key]).drop(key)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablespoon.llm.columns import free_name
 from tablespoon.llm.stored import stored
 
 _SLOT_GROUP = 20_000
@@ -44,8 +45,8 @@ def assign_shards(docs: DataFrame, weights: Sequence[float] = (1.0,) * 8) -> Dat
     ``grown_shard``, the row's shard if one more of average weight were added. Null text
     counts as empty. Equal rows share a shard and take slots of their own.
 
-    Slots follow the hash of the key: rows are counted in small hash ranges, and a row's
-    slot is the number of rows in earlier ranges of its shard plus its rank in its own.
+    Slots follow a hash that also tells equal rows apart: rows are counted in small hash ranges, and
+    a row's slot is the number of rows in earlier ranges of its shard plus its rank in its own.
     """
     text = F.coalesce("text", F.lit(""))
     grown = [*weights, sum(weights) / len(weights)]
@@ -56,7 +57,7 @@ def assign_shards(docs: DataFrame, weights: Sequence[float] = (1.0,) * 8) -> Dat
             F.crc32(text.cast("binary")).alias("text_crc32"),
             rendezvous_shard(record_key(), weights).alias("shard"),
             rendezvous_shard(record_key(), grown).alias("grown_shard"),
-            F.xxhash64("doc_id", "text").alias("mark"),
+            F.xxhash64("doc_id", "text", F.monotonically_increasing_id()).alias("mark"),
         ),
         "shards",
     )
@@ -85,5 +86,8 @@ def assign_shards(docs: DataFrame, weights: Sequence[float] = (1.0,) * 8) -> Dat
 
 
 def with_shard(docs: DataFrame, weights: Sequence[float] = (1.0,) * 8) -> DataFrame:
-    """The rows of ``docs`` (``doc_id``, ``text``) with their ``shard``; no row moves for it."""
-    return docs.withColumn("shard", rendezvous_shard(record_key(), weights))
+    """The rows of ``docs`` (``doc_id``, ``text``) with their ``shard``; no row moves for it.
+
+    If ``docs`` has a column of that name, it stays, and the new one is called ``shard_``.
+    """
+    return docs.withColumn(free_name(docs, "shard"), rendezvous_shard(record_key(), weights))
