@@ -19,6 +19,7 @@ from tablespoon.operators import (
     dashboard,
     deletes,
     detailed,
+    duplicates,
     inserts,
     insights,
     intake,
@@ -28,7 +29,7 @@ from tablespoon.operators import (
     statistical,
 )
 from tablespoon.operators.common import unique_requests
-from tablespoon.plans import constraints, daily_totals, ingest, monthly, nightly
+from tablespoon.plans import constraints, daily_totals, database_changes, ingest, monthly, nightly
 from tablespoon.plans import report_pack as reports
 from tablespoon.schema import CORE_TABLES, EDITABLE_TABLES
 from tablespoon.session import new_run_folder
@@ -37,7 +38,7 @@ from tablespoon.sources.concurrent import run_all
 from tablespoon.sources.snapshot import write_result, write_snapshot, write_table
 from tablespoon.sources.tables import Tables, table_exists, table_path
 from tablespoon.streaming import intake as stream_intake
-from tablespoon.streaming import live, order_board
+from tablespoon.streaming import live, order_board, overdue
 from tablespoon.streaming import sinks as sink_io
 
 
@@ -296,6 +297,21 @@ def refresh_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     return write_result(spark, daily_totals.refresh_daily_totals(spark, folder, out), out, "refreshed")
 
 
+def export_database_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Inserts, updates and deletes that bring the service's database up to the nightly changes."""
+    out = _run(spark, "export_database_changes")
+    return write_result(spark, database_changes.export_database_changes(spark, folder, out), out, "change_counts")
+
+
+def merge_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold customers with the same phone number into one; the removed records are kept aside."""
+    t = _tables(spark, folder)
+    out = _run(spark, "merge_duplicate_customers")
+    removed = write_result(spark, duplicates.removed_customers(t.customers), out, "removed_customers")
+    write_snapshot(duplicates.with_kept_customers(t, removed), f"{out}/snapshot", ("customers", *duplicates.MOVED))
+    return write_result(spark, duplicates.count_moves(t, removed), out, "moves")
+
+
 def monthly_order_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Store orders by month, then take in the request feed; rows per month, and those the intake wrote."""
     t = _tables(spark, folder)
@@ -534,6 +550,14 @@ def live_order_board(spark: SparkSession, folder: str) -> DataFrame:
     return order_board.current_order_board(spark, _tables(spark, folder).statuses, f"{out}/board")
 
 
+def live_overdue_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries past their estimated time, from the delivery, order and edit streams."""
+    out = _run(spark, "live_overdue_deliveries")
+    feeds = [sink_io.stream_table(spark, folder, name) for name in ("deliveries", "food_orders", "record_changes")]
+    _drain(overdue.start_overdue_deliveries(*feeds, out, available_now=True))
+    return overdue.current_overdue_deliveries(spark, out)
+
+
 def stream_order_intake(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     root = _run(spark, "stream_order_intake")

@@ -9,7 +9,7 @@ from tablespoon.operators import dashboard, intake, statistical
 from tablespoon.session import new_run_folder
 from tablespoon.sources.tables import Tables
 from tablespoon.streaming import intake as stream_intake
-from tablespoon.streaming import live, order_board
+from tablespoon.streaming import live, order_board, overdue
 from tablespoon.streaming.sinks import latest_epoch, stream_table, write_epoch, write_state
 
 from .compare import assert_same_rows, duckdb_over, rows_of_spark
@@ -161,3 +161,26 @@ def test_order_board_takes_edits_in_any_order_and_restarts(spark, odd_dir):
     board = order_board.current_order_board(spark, statuses, f"{root}/board")
     assert board.where("order_id = 1000000000").count() == 1
     assert_same_rows(board.where("order_id <> 1000000000"), duckdb_over(odd_dir), order_board.ORDER_BOARD_SQL)
+
+
+def test_overdue_deliveries_take_edits_in_any_order_and_restart(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(overdue, "COMPACT_EVERY", 3)
+    root = new_run_folder(spark, "stream-test")
+    names = ("deliveries", "food_orders", "record_changes")
+    for name in names[1:]:
+        split_copy(spark, odd_dir, name, f"{root}/in", 3)
+    first, second = spark.read.parquet(os.path.join(odd_dir, "deliveries.parquet")).randomSplit([0.5, 0.5], seed=2)
+
+    def drain():
+        feeds = [stream_table(spark, f"{root}/in", n, max_files_per_trigger=1) for n in names]
+        for query in overdue.start_overdue_deliveries(*feeds, f"{root}/work", available_now=True):
+            query.awaitTermination()
+
+    first.write.parquet(f"{root}/in/deliveries.parquet")
+    drain()
+    # The other half arrives after its edits, and after a restart.
+    second.write.mode("append").parquet(f"{root}/in/deliveries.parquet")
+    drain()
+    late = overdue.current_overdue_deliveries(spark, f"{root}/work")
+    assert not late.isEmpty()
+    assert_same_rows(late, duckdb_over(odd_dir), overdue.OVERDUE_DELIVERIES_SQL)
