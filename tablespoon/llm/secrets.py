@@ -32,6 +32,23 @@ FORMAT_PATTERNS = [
 ]
 
 
+def running_sums(numbers: Column) -> Column:
+    """The sums of the first 1, 2, ... elements of an array of integers.
+
+    Every step adds to each element the one that stands 1, 2, 4, ... places before it, so an
+    array of n elements takes log n steps. Appending one sum after the other would copy the array n times.
+    """
+    length = F.size(numbers)
+    steps = F.sequence(F.lit(0), F.length(F.bin(length)) - 1)
+
+    def add_shifted(sums: Column, step: Column) -> Column:
+        shift = F.least(F.call_function("shiftleft", F.lit(1), step), F.size(sums))
+        earlier = F.concat(F.array_repeat(F.lit(0), shift), F.slice(sums, F.lit(1), F.size(sums) - shift))
+        return F.zip_with(sums, earlier, lambda a, b: a + b)
+
+    return F.aggregate(steps, numbers, add_shifted)
+
+
 def find_spans(text: Column, order: int, kind: str, pattern: str, group: int, least: int) -> Column:
     """All leftmost non-overlapping matches with a secret of at least ``least`` characters.
 
@@ -41,26 +58,22 @@ def find_spans(text: Column, order: int, kind: str, pattern: str, group: int, le
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     secrets = matches if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    pieces = F.zip_with(
-        F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(matches)), matches, lambda gap, m: F.struct(F.char_length(gap).alias("gap"), F.char_length(m).alias("length"))),
+    lengths = F.transform(matches, lambda m: F.char_length(m))
+    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(matches))
+    ends = running_sums(F.zip_with(gaps, lengths, lambda gap, length: F.char_length(gap) + length))
+    placed = F.zip_with(
+        F.zip_with(ends, lengths, lambda end, length: F.struct((end - length).alias("start"), end.alias("end"))),
         secrets,
-        lambda p, s: F.struct(p["gap"].alias("gap"), p["length"].alias("length"), s.alias("secret")),
-    )
-    none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int,secret:bigint,long:boolean>>")
-
-    def add(found: Column, p: Column) -> Column:
-        start = F.coalesce(F.try_element_at(found, F.lit(-1))["end"], F.lit(0)) + p["gap"]
-        span = F.struct(
-            start.alias("start"),
+        lambda at, secret: F.struct(
+            at["start"].alias("start"),
             F.lit(order).alias("order"),
             F.lit(kind).alias("kind"),
-            (start + p["length"]).alias("end"),
-            F.xxhash64(p["secret"]).alias("secret"),
-            (F.char_length(p["secret"]) >= least).alias("long"),
-        )
-        return F.concat(found, F.array(span))
-
-    return F.filter(F.aggregate(pieces, none, add), lambda s: s["long"])
+            at["end"].alias("end"),
+            F.xxhash64(secret).alias("secret"),
+            (F.char_length(secret) >= least).alias("long"),
+        ),
+    )
+    return F.filter(placed, lambda s: s["long"])
 
 
 def _listed(spans: Column) -> Column:

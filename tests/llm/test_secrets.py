@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 from tablespoon.llm.secrets import scan_secrets
 
@@ -39,6 +40,19 @@ def test_spans_equal_brute_force(spark):
     )
 
 
+def test_many_matches_in_one_text_take_linear_time(spark):
+    def seconds(n):
+        text = " ".join(f"{i:016x}" for i in range(n))
+        docs = spark.createDataFrame([(1, text, "s", "x", "y")], SCHEMA)
+        started = time.perf_counter()
+        row = scan_secrets(docs).first()
+        assert (row["n_hex"], row["base_sha256"]) == brute_force(text)[2:]
+        return time.perf_counter() - started
+
+    seconds(1000)
+    assert seconds(80_000) < 6 * seconds(20_000) + 2
+
+
 def test_copied_examples_differ_from_live_secrets(spark):
     rows = [(i, "token = exampleexample1", f"s{i}", None, None) for i in range(5)]
     rows += [(10, "x ghp_" + "a1B2" * 9, "s1", None, None), (11, "secret=onlymine12345 token=exampleexample1", "s1", None, None)]
