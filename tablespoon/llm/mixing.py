@@ -1,9 +1,10 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Every source gets a target number of words. A document first gets the whole copies that
-its source's target certainly allows. The remaining words go to documents in the order of
-random odds over inclusion odds, the inclusion odds being those of the source's remaining
-share, until the source's words are met; a document too long for what is missing is passed over.
+Every source gets a target number of words, and every document an expected number of copies that
+adds up to it. Long documents, which are rarer and teach more distant relations, are expected more often.
+A document first gets the whole copies of its expected number; the fraction that is left is its chance of
+one more. These copies go to documents in the order of random odds over inclusion odds, until the
+source's words are met. Only where the next document is too long for what is missing is it passed over.
 
 Each document's random number is a hash of the document and the seed, so reruns agree.
 The order is cut without sorting a source: word sums over 4,096 slices of the order tell
@@ -13,6 +14,7 @@ in which slice the cut lies, and only that slice's documents are sorted.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,15 +59,37 @@ def source_targets(
     )
 
 
+def expected_copies(bands: DataFrame, most_copies: int, length_power: float) -> DataFrame:
+    """Add ``expected`` copies of a document to rows of ``source``, ``band``, ``band_size`` and ``target``.
+
+    A band holds the documents of a source with 2^band words or up to twice as many. Expected copies
+    grow with that number to the ``length_power``, stop at ``most_copies``, and times the sizes give the target.
+    As for the targets, the factor is the largest of those found by stopping the first 0, 1, 2, ... bands.
+    """
+    longest_first = Window.partitionBy("source").orderBy(F.desc("band"))
+    longer = longest_first.rowsBetween(Window.unboundedPreceding, -1)
+    others = longest_first.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    everything = longest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    weight = F.pow(F.lit(2.0), F.col("band") * length_power)
+    words_left = F.col("target") - F.coalesce(F.sum("band_size").over(longer), F.lit(0)) * most_copies
+    return (
+        bands.withColumn("factor", F.try_divide(words_left, F.sum(F.col("band_size") * weight).over(others)))
+        .withColumn("factor", F.coalesce(F.max("factor").over(everything), F.lit(0.0)))
+        .withColumn("expected", F.least(F.lit(float(most_copies)), F.col("factor") * weight))
+        .drop("factor")
+    )
+
+
 def sized(docs: DataFrame, seed: int) -> DataFrame:
-    """Add ``size``, the number of words, and ``draw``, a uniform number between 0 and 1."""
+    """Add ``size``, the number of words, ``band``, its whole binary logarithm, and ``draw``, a uniform
+    number between 0 and 1."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source", "text"), 11)
     return docs.withColumns(
         {
             "size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
             "draw": (bits + 0.5) / float(1 << 53),
         }
-    )
+    ).withColumn("band", F.length(F.bin("size")) - 1)
 
 
 def _place() -> Column:
@@ -107,36 +131,45 @@ def _last_that_fit(placed: DataFrame, overshoot: float) -> DataFrame:
     )
 
 
-def mixing_plan(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copies: int = 3) -> DataFrame:
-    """Per source: size, target, whole copies, remaining share and where the order is cut.
+def _same(*columns: str) -> Column:
+    """Rows of ``s`` and ``p`` with equal values in ``columns``, NULL equalling NULL."""
+    return reduce(Column.__and__, (F.col(f"s.{c}").eqNullSafe(F.col(f"p.{c}")) for c in columns))
+
+
+def mixing_plan(
+    sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copies: int = 3, length_power: float = 0.25
+) -> DataFrame:
+    """Per source and band of lengths: target, whole copies, chance of one more, and where the order is cut.
 
     The order is followed up to ``cut``, the first document too long for the words that are
     still missing (``gap``). One long document would leave a small source far from its target,
     so the order is then followed on, up to ``late_cut``, for documents no longer than the gap.
 
-    ``sizes`` has ``source``, ``size`` and ``draw``. It is read several times.
+    ``sizes`` has ``source``, ``size``, ``band`` and ``draw``. It is read several times.
     """
-    ratio = F.col("target") / F.col("source_size")
+    bands = stored(sizes.groupBy("source", "band").agg(F.sum("size").alias("band_size")), "bands")
+    targets = source_targets(bands.groupBy("source").agg(F.sum("band_size").alias("source_size")), weights, most_copies)
+    bands = bands.alias("s").join(targets.alias("p"), _same("source")).select("s.*", "source_size", "target")
+    whole_words = F.sum(F.col("whole") * F.col("band_size")).over(Window.partitionBy("source"))
     sources = (
-        source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_copies)
-        .withColumn("whole", F.when(F.col("source_size") > 0, F.floor(ratio + 1e-12)).otherwise(0))
-        .withColumn("share", F.when(F.col("source_size") > 0, F.greatest(ratio - F.col("whole"), F.lit(0.0))).otherwise(0.0))
-        .withColumn("left", F.col("target") - F.col("whole") * F.col("source_size"))
+        expected_copies(bands, most_copies, length_power)
+        .withColumn("whole", F.floor(F.col("expected") + 1e-9))
+        .withColumn("share", F.greatest(F.col("expected") - F.col("whole"), F.lit(0.0)))
+        .withColumn("left", F.col("target") - whole_words)
     )
     sources = stored(sources, "sources")
-    same = F.col("s.source").eqNullSafe(F.col("p.source"))
 
     def placed(plan: DataFrame) -> DataFrame:
         return (
             sizes.alias("s")
-            .join(plan.where("share > 0").alias("p"), same)
+            .join(plan.where("share > 0").alias("p"), _same("source", "band"))
             .select("p.*", "size", _place().alias("place"))
         )
 
     first = _last_that_fit(placed(sources), overshoot=0)
     sources = stored(
         sources.alias("s")
-        .join(first.alias("p"), same, "left")
+        .join(first.alias("p"), _same("source"), "left")
         .select("s.*", F.coalesce("cut", F.lit(-1.0)).alias("cut"), F.coalesce(F.col("left") - F.col("words"), F.lit(0.0)).alias("gap")),
         "first_cuts",
     )
@@ -144,9 +177,10 @@ def mixing_plan(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most_cop
     late = _last_that_fit(rest, overshoot=0.5).withColumnRenamed("cut", "late_cut")
     plan = (
         sources.alias("s")
-        .join(late.alias("p"), same, "left")
+        .join(late.alias("p"), _same("source"), "left")
         .select(
-            "s.source", "source_size", "target", "whole", "share", "cut", "gap", F.coalesce("late_cut", F.lit(1.0)).alias("late_cut")
+            "s.source", "s.band", "source_size", "target", "expected", "whole", "share", "cut", "gap",
+            F.coalesce("late_cut", F.lit(1.0)).alias("late_cut"),
         )
     )
     # Stored, its size is known when documents are joined to it: few sources are broadcast,
@@ -155,38 +189,47 @@ def mixing_plan(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most_cop
 
 
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies`` to documents that have ``size`` and ``draw``."""
+    """Add ``source_size``, ``target``, ``expected`` and drawn ``copies`` to documents that ``sized`` returned."""
     drawn = (_place() <= F.col("cut")) | ((F.col("size") <= F.col("gap")) & (_place() <= F.col("late_cut")))
     copies = F.col("whole") + F.when((F.col("share") > 0) & drawn, 1).otherwise(0)
     return (
         docs.alias("s")
-        .join(plan.alias("p"), F.col("s.source").eqNullSafe(F.col("p.source")))
-        .select("s.*", "source_size", "target", copies.cast("int").alias("copies"))
+        .join(plan.alias("p"), _same("source", "band"))
+        .select("s.*", "source_size", "target", "expected", copies.cast("int").alias("copies"))
     )
 
 
 def mix_sources(
-    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copies: int = 3, seed: int = 0
+    docs: DataFrame,
+    weights: Sequence[float] = (5, 2, 1),
+    most_copies: int = 3,
+    seed: int = 0,
+    length_power: float = 0.25,
 ) -> DataFrame:
     """Per row of ``docs``, how often the mix takes it and the figures behind that.
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``. Returns ``doc_id``, ``size``
     (words; 0 for null text), ``source_size``, ``target``, ``taken`` (size times copies),
-    ``source`` and ``copies``. Equal rows are drawn alike. If no document has a word, all
+    ``source``, ``copies`` and ``expected``, the copies to be expected over all seeds. Equal rows are drawn alike. If no document has a word, all
     targets are 0 and nothing is taken.
     """
     sizes = stored(sized(docs.select("doc_id", "source", "text"), seed).drop("text"), "sizes")
-    return with_copies(sizes, mixing_plan(sizes, weights, most_copies)).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
+    return with_copies(sizes, mixing_plan(sizes, weights, most_copies, length_power)).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
+        "source", "copies", "expected",
     )
 
 
 def mixed_documents(
-    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copies: int = 3, seed: int = 0
+    docs: DataFrame,
+    weights: Sequence[float] = (5, 2, 1),
+    most_copies: int = 3,
+    seed: int = 0,
+    length_power: float = 0.25,
 ) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as the mix takes it, columns unchanged."""
     drawn = sized(docs.select("doc_id", "source", "text"), seed)
-    plan = mixing_plan(stored(drawn.select("source", "size", "draw"), "sizes"), weights, most_copies)
+    plan = mixing_plan(stored(drawn.select("source", "size", "band", "draw"), "sizes"), weights, most_copies, length_power)
     whole = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")
     return (
         with_copies(sized(whole, seed), plan)

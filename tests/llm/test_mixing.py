@@ -80,3 +80,20 @@ def test_no_words_and_no_rows(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).collect() == []
     (row,) = mix_sources(spark.createDataFrame([(1, None, None, None)], SCHEMA)).collect()
     assert (row["size"], row["target"], row["taken"]) == (0, 0.0, 0)
+
+
+def test_documents_are_drawn_as_often_as_expected(spark):
+    rng = random.Random(5)
+    rows = [(i, f"w{i} " * rng.choice([3, 20, 150]), f"s{i % 3}", "x") for i in range(9000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    copies, expected = defaultdict(list), {}
+    for seed in range(3):
+        for r in mix_sources(docs, seed=seed).collect():
+            key = r["source"], r["size"]
+            copies[key].append(r["copies"])
+            expected[key] = r["expected"]
+            assert r["copies"] - r["expected"] < 1 and r["expected"] - r["copies"] < 1
+    # Documents of a source differ in their odds, by their length.
+    assert len({round(e, 6) for (s, _), e in expected.items() if s == "s1"}) == 3
+    for key, drawn in copies.items():
+        assert sum(drawn) / len(drawn) == pytest.approx(expected[key], abs=0.05), key
