@@ -56,24 +56,30 @@ def find_spans(text: Column, order: int, kind: str, pattern: str, group: int, le
     text at a pattern gives what lies between the matches, so the lengths of both, added
     up in turn, give the positions.
     """
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    secrets = matches if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    lengths = F.transform(matches, lambda m: F.char_length(m))
-    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(matches))
-    ends = running_sums(F.zip_with(gaps, lengths, lambda gap, length: F.char_length(gap) + length))
-    placed = F.zip_with(
-        F.zip_with(ends, lengths, lambda end, length: F.struct((end - length).alias("start"), end.alias("end"))),
-        secrets,
-        lambda at, secret: F.struct(
-            at["start"].alias("start"),
-            F.lit(order).alias("order"),
-            F.lit(kind).alias("kind"),
-            at["end"].alias("end"),
-            F.xxhash64(secret).alias("secret"),
-            (F.char_length(secret) >= least).alias("long"),
-        ),
-    )
-    return F.filter(placed, lambda s: s["long"])
+
+    def place(matches: Column) -> Column:
+        secrets = matches if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+        lengths = F.transform(matches, lambda m: F.char_length(m))
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
+        ends = running_sums(F.zip_with(gaps, lengths, lambda gap, length: F.char_length(gap) + length))
+        placed = F.zip_with(
+            F.zip_with(ends, lengths, lambda end, length: F.struct((end - length).alias("start"), end.alias("end"))),
+            secrets,
+            lambda at, secret: F.struct(
+                at["start"].alias("start"),
+                F.lit(order).alias("order"),
+                F.lit(kind).alias("kind"),
+                at["end"].alias("end"),
+                F.xxhash64(secret).alias("secret"),
+                (F.char_length(secret) >= least).alias("long"),
+            ),
+        )
+        return F.filter(placed, lambda s: s["long"])
+
+    # As the element of an array, the matches are found once and used several times, and a text
+    # without any is read only once.
+    found = F.array(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+    return F.flatten(F.transform(F.filter(found, lambda matches: F.size(matches) > 0), place))
 
 
 def _listed(spans: Column) -> Column:
