@@ -1,19 +1,21 @@
 """Order totals per day, kept beside the snapshot and refreshed after each nightly run.
 
-Three small tables are kept: orders and revenue per day and status, ordered quantity per day and
-dish, and delivered orders per day. A refresh recounts only the days on which the run added, changed or
+Four small tables are kept: orders and revenue per day and status, ordered quantity per day and
+dish, delivered orders per day, and per day a sketch of the customers who ordered. Sketches of any days
+can be merged, so distinct customers of any span are counted without reading an order. A refresh recounts only the days on which the run added, changed or
 removed an order, and takes all other days over. The dashboard's summary and its top dishes are
 then read from these tables instead of the whole history.
 """
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablespoon.functions.expressions import line_quantity
+from tablespoon.functions.expressions import date_lit, line_quantity
 from tablespoon.operators.common import unique_lines, unique_orders
 from tablespoon.operators.dashboard import summarise_orders, top_dishes_from_quantities
 from tablespoon.plans.nightly import update_tables
@@ -21,6 +23,9 @@ from tablespoon.sources.snapshot import write_result
 from tablespoon.sources.tables import Tables, table_exists, table_path
 
 DAILY_TABLES = ("daily_orders", "daily_dishes", "daily_deliveries")
+DAILY_CUSTOMERS = "daily_customers"
+# A sketch of 2^14 registers errs by about 0.8%.
+LOG_REGISTERS = 14
 
 
 def _on(df: DataFrame, days: DataFrame | None, how: str = "left_semi") -> DataFrame:
@@ -53,6 +58,9 @@ def count_days(t: Tables, days: DataFrame | None = None) -> dict[str, DataFrame]
         .groupBy("day", "status_id")
         .agg(F.count("*").alias("order_count"), F.sum("total_amount").cast("decimal(22,2)").alias("revenue")),
         "daily_dishes": lines.groupBy("day", "dish_id").agg(F.sum(line_quantity()).cast("long").alias("total_quantity")),
+        DAILY_CUSTOMERS: _on(orders, days)
+        .groupBy("day")
+        .agg(F.hll_sketch_agg("customer_id", LOG_REGISTERS).alias("customers")),
         "daily_deliveries": _on(delivered, days).groupBy("day").agg(F.count("*").alias("delivered_count")),
     }
 
@@ -86,8 +94,9 @@ def refresh_daily_totals(spark: SparkSession, source: str, dest: str) -> DataFra
     refreshed totals per day and status, with ``changed`` where a row is new or differs.
     """
     before, _, after = update_tables(spark, source, dest)
-    if table_exists(spark, source, DAILY_TABLES[0]):
-        kept = {name: spark.read.parquet(table_path(source, name)) for name in DAILY_TABLES}
+    names = (*DAILY_TABLES, DAILY_CUSTOMERS)
+    if all(table_exists(spark, source, name) for name in names):
+        kept = {name: spark.read.parquet(table_path(source, name)) for name in names}
     else:
         kept = {name: write_result(spark, df, f"{dest}/ingested", name) for name, df in count_days(before).items()}
     days = write_result(spark, touched_days(before, after, dest), dest, "touched_days")
@@ -115,3 +124,16 @@ def top_dishes_from_totals(t: Tables, folder: str, k: int = 5) -> DataFrame:
     dishes = t.spark.read.parquet(table_path(folder, "daily_dishes"))
     quantities = dishes.groupBy("dish_id").agg(F.sum("total_quantity").alias("total_quantity"))
     return top_dishes_from_quantities(t, quantities, k).orderBy(F.desc("total_quantity"), "dish_id")
+
+
+def customers_from_totals(t: Tables, folder: str, first: date | None = None, last: date | None = None) -> DataFrame:
+    """About how many distinct customers ordered from day ``first`` to day ``last``, both included.
+
+    Merges one sketch per day. Without bounds, all days count, and orders without a time too.
+    """
+    days = t.spark.read.parquet(table_path(folder, DAILY_CUSTOMERS))
+    if first is not None:
+        days = days.where(F.col("day") >= date_lit(first))
+    if last is not None:
+        days = days.where(F.col("day") <= date_lit(last))
+    return days.agg(F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers"))

@@ -1,5 +1,9 @@
 """Kept daily totals equal a fresh count after edits, deletions and new orders."""
 
+from datetime import date
+
+import pytest
+
 from tablespoon.operators.dashboard import orders_statistics, top_dishes_by_quantity
 from tablespoon.plans import daily_totals
 from tablespoon.session import new_run_folder
@@ -28,3 +32,10 @@ def test_refresh_equals_a_fresh_count(spark, small_dir):
     snapshot = f"{out}/snapshot"
     assert rows(daily_totals.orders_statistics_from_totals(finished, snapshot)) == rows(orders_statistics(finished))
     assert rows(daily_totals.top_dishes_from_totals(finished, snapshot)) == rows(top_dishes_by_quantity(finished))
+
+    for first, last in [(None, None), (date(2026, 6, 1), date(2026, 6, 30)), (date(2025, 11, 5), date(2025, 12, 4)), (date(1990, 1, 1), date(1990, 1, 30))]:
+        (got,) = daily_totals.customers_from_totals(finished, snapshot, first, last).first()
+        orders = finished.food_orders.where("customer_id is not null")
+        if first:
+            orders = orders.where(f"date(order_time) between date'{first}' and date'{last}'")
+        assert got == pytest.approx(orders.select("customer_id").distinct().count(), rel=0.05), first
