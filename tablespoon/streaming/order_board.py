@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablespoon.operators.changes import parse_value
 from tablespoon.schema import BIGINT
-from tablespoon.streaming.sinks import current_from_log, start, write_epoch
+from tablespoon.streaming.sinks import current_from_log, start, write_log
 
 # The same board from complete tables, for DuckDB.
 ORDER_BOARD_SQL = r"""
@@ -66,7 +66,7 @@ def start_order_board(
         .groupBy("order_id")
         .agg(F.max("placed").alias("placed"), F.max("edit").alias("edit"), F.coalesce(F.max("deleted"), F.lit(False)).alias("deleted"))
     )
-    writer = folded.writeStream.outputMode("update").foreachBatch(lambda batch, epoch: write_epoch(batch, sink, epoch))
+    writer = folded.writeStream.outputMode("update").foreachBatch(lambda batch, epoch: write_log(batch, sink, epoch, ["order_id"]))
     return start(writer, checkpoint, available_now)
 
 

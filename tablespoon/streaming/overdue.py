@@ -18,12 +18,10 @@ from tablespoon.functions.expressions import DELIVERED_STATUS, as_of_datetime, d
 from tablespoon.operators.changes import parse_value
 from tablespoon.schema import SPECS
 from tablespoon.streaming.order_board import start_order_board
-from tablespoon.streaming.sinks import compact_log, current_from_log, start, write_epoch
+from tablespoon.streaming.sinks import current_from_log, start, write_log
 
 CANCELLED_STATUS = "отменён"
 OPEN_ORDER_STATUSES = (1, 2, 3, 4)
-# Batches after which the log of deliveries is folded, so that reading it stays short.
-COMPACT_EVERY = 100
 _FIELDS = SPECS["deliveries"].schema.fields[1:]
 
 # The same list from complete tables, for DuckDB.
@@ -90,13 +88,9 @@ def start_overdue_deliveries(
     facts = delivery_facts(deliveries, changes)
     folded = facts.groupBy("delivery_id").agg(*(F.max(c).alias(c) for c in facts.columns if c != "delivery_id"))
     sink = f"{root}/deliveries"
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, sink, epoch)
-        if epoch % COMPACT_EVERY == COMPACT_EVERY - 1:
-            compact_log(batch.sparkSession, sink, ["delivery_id"])
-
-    writer = folded.writeStream.outputMode("update").foreachBatch(write)
+    writer = folded.writeStream.outputMode("update").foreachBatch(
+        lambda batch, epoch: write_log(batch, sink, epoch, ["delivery_id"])
+    )
     return [
         start(writer, f"{root}/checkpoints/deliveries", available_now),
         start_order_board(orders, changes, f"{root}/orders", f"{root}/checkpoints/orders", available_now),

@@ -19,6 +19,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tablespoon.schema import spec
 
 REFRESH = "30 seconds"
+# Batches after which an update-mode log is folded, so that reading it stays short.
+COMPACT_EVERY = 100
 
 
 def stream_table(
@@ -129,6 +131,13 @@ def compact_log(spark: SparkSession, sink: str, keys: Sequence[str]) -> int | No
     return upto
 
 
+def write_log(df: DataFrame, sink: str, epoch: int, keys: Sequence[str]) -> None:
+    """Write an epoch of an update-mode log, and fold the log every ``COMPACT_EVERY`` epochs."""
+    write_epoch(df, sink, epoch)
+    if epoch % COMPACT_EVERY == COMPACT_EVERY - 1:
+        compact_log(df.sparkSession, sink, keys)
+
+
 def _log_rows(spark: SparkSession, sink: str) -> DataFrame | None:
     """Rows of the newest base (if any) and of every epoch after it, with their epoch."""
     epochs = read_epochs(spark, sink)

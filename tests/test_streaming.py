@@ -9,7 +9,7 @@ from tablespoon.operators import dashboard, intake, statistical
 from tablespoon.session import new_run_folder
 from tablespoon.sources.tables import Tables
 from tablespoon.streaming import intake as stream_intake
-from tablespoon.streaming import live, order_board, overdue
+from tablespoon.streaming import live, order_board, overdue, sinks
 from tablespoon.streaming.sinks import latest_epoch, stream_table, write_epoch, write_state
 
 from .compare import assert_same_rows, duckdb_over, rows_of_spark
@@ -164,7 +164,7 @@ def test_order_board_takes_edits_in_any_order_and_restarts(spark, odd_dir):
 
 
 def test_overdue_deliveries_take_edits_in_any_order_and_restart(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(overdue, "COMPACT_EVERY", 3)
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 3)
     root = new_run_folder(spark, "stream-test")
     names = ("deliveries", "food_orders", "record_changes")
     for name in names[1:]:
