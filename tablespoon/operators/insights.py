@@ -26,7 +26,7 @@ from tablespoon.functions.expressions import (
     ts_lit,
 )
 from tablespoon.operators.analytical import TREND_MONTHS
-from tablespoon.operators.common import unique_lines, unique_orders
+from tablespoon.operators.common import unique_lines, unique_orders, without_copies
 from tablespoon.sources.tables import Tables
 
 # Relative rank error of the percentile sketch: 1 / accuracy.
@@ -39,23 +39,26 @@ def restaurant_monthly_revenue(t: Tables, as_of: str | datetime | None = None) -
     Lines and orders are both partitioned by order_id, so their join needs no extra
     exchange; lines are then aggregated per (month, restaurant) with partial
     aggregation, so a restaurant with a best-selling dish is not one hot task.
+    An order counts at its first line for the restaurant, which takes no table of all orders.
     Lines whose order or dish is unknown play no part; exact repeats count once.
     """
     start = months_before(as_of_datetime(as_of), TREND_MONTHS)
     in_window = t.food_orders.filter(F.col("order_time") >= ts_lit(start))
-    orders = unique_orders(in_window.select("order_id", "order_time"), t)
-    lines = unique_lines(t.order_items.repartition("order_id"), t)
+    orders = in_window.select("order_id", "order_time")
+    if not t.is_clean("food_orders"):
+        orders = without_copies(orders, "order_id")
+    lines = unique_lines(t.order_items, t)
     dishes = t.dishes.select("dish_id", "restaurant_id").filter(F.col("restaurant_id").isNotNull())
     restaurants = t.restaurants.select("restaurant_id", F.col("name").alias("restaurant_name"))
     q = line_quantity()
-    # count_distinct is planned as an aggregate keyed by (month, restaurant, order_id)
-    # first, so even a restaurant with a best-selling dish spreads over many tasks.
+    place = F.row_number().over(Window.partitionBy("order_id", "restaurant_id").orderBy("order_id"))
     return (
         lines.join(orders, "order_id")
         .join(dishes, "dish_id")
+        .withColumn("_place", place)
         .groupBy(F.date_format("order_time", "yyyy-MM").alias("month"), "restaurant_id")
         .agg(
-            F.count_distinct("order_id").alias("order_count"),
+            F.count_if(F.col("_place") == 1).alias("order_count"),
             F.count(F.lit(1)).alias("line_count"),
             F.sum(q).cast("bigint").alias("total_quantity"),
             F.sum(q * F.col("price_at_order")).alias("line_revenue"),

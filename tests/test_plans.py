@@ -1,6 +1,8 @@
 """Plan checks: no Python in any report, top-k without a global sort, time windows
 pushed into the Parquet scan, and scans that read only the columns they need."""
 
+import re
+
 import pytest
 
 from tablespoon import jobs
@@ -58,3 +60,9 @@ def test_scans_read_only_the_columns_they_need(spark, small_dir):
     schema = [line for line in text.splitlines() if "FileScan parquet" in line][0]
     read = schema.split("ReadSchema: ")[1]
     assert "order_time" in read and "total_amount" not in read and "customer_id" not in read
+
+
+@pytest.mark.parametrize("name", ["restaurant_monthly_revenue"])
+def test_no_table_of_all_lines_in_a_task(spark, small_dir, name):
+    """Few lines have a copy, so copies are found by a sort, not by a hash table of every line."""
+    assert not re.search(r"Aggregate\(keys=\[order_id#\w+, (dish|restaurant)_id#", plan_text(getattr(jobs, name)(spark, small_dir)))
