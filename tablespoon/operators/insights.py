@@ -134,7 +134,7 @@ def dishes_ordered_together(t: Tables, places: int = 5) -> DataFrame:
     Each pair on an order is formed once, lower dish first, and counted before the shuffle.
     Ties go to the lower companion.
     """
-    lines = t.order_items.select("order_id", "dish_id").repartition("order_id").distinct()
+    lines = without_copies(t.order_items.select("order_id", "dish_id"), "order_id")
     pairs = (
         lines.withColumnRenamed("dish_id", "low")
         .join(lines.withColumnRenamed("dish_id", "high"), "order_id")
