@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablespoon.operators.common import first_rows
@@ -54,10 +55,10 @@ def with_cause(rows: DataFrame, name: str, loaded: dict[str, DataFrame], keep: C
         rows = rows.join(firsts.withColumn("_loads", F.lit(True)), "_place", "left")
         repeated = F.col("_loads").isNull()
     else:
-        rows = rows.withColumn("_place", mark)
-        firsts = rows.where("cause is null").groupBy(*spec.key).agg(F.min("_place").alias("_first"))
-        rows = rows.join(firsts, list(spec.key), "left")
-        repeated = F.col("_place") != F.col("_first")
+        # Ranked by one sort, with the rows that can load before the others. A key with a null clashes with nothing.
+        in_turn = Window.partitionBy(*spec.key).orderBy(F.col("cause").isNotNull(), mark)
+        rows = rows.withColumn("_place", F.row_number().over(in_turn))
+        repeated = (F.col("_place") > 1) & reduce(Column.__and__, (F.col(c).isNotNull() for c in spec.key))
     return rows.select(*spec.columns, F.coalesce("cause", F.when(repeated, "repeated_keys")).alias("cause"))
 
 

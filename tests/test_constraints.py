@@ -6,7 +6,8 @@ from collections import Counter
 import pytest
 
 from tablespoon.operators import quality
-from tablespoon.plans.constraints import LOAD_ORDER, enforce_constraints
+from tablespoon.plans.constraints import LOAD_ORDER, enforce_constraints, with_cause
+from tablespoon.plans.ingest import conform
 from tablespoon.schema import CORE_TABLES, FOREIGN_KEYS, SPECS
 from tablespoon.session import new_run_folder
 from tablespoon.sources.tables import Tables
@@ -73,3 +74,10 @@ def test_a_refused_row_blocks_no_other(spark):
     assert got["couriers"]["repeated_keys"] == 2
     assert got["deliveries"]["bad_references"] == 1
     assert got["reviews"]["rows_read"] == 0
+
+
+def test_rows_are_ranked_without_a_table_of_all_keys(spark):
+    """Nearly every line has a key of its own, so a hash table of them would hold the whole task's rows."""
+    t = bundle(spark, food_orders=[(1, None, None, None, None)], dishes=[(1, 1, "Суп", None, None, None)])
+    checked = with_cause(conform(t.order_items, "order_items"), "order_items", t, lambda rows: rows)
+    assert "Aggregate" not in checked._jdf.queryExecution().executedPlan().toString()
