@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablespoon.functions.expressions import (
@@ -56,15 +56,14 @@ def order_details(t: Tables, order_ids: DataFrame | Iterable[int]) -> DataFrame:
     """Order header with the courier and time of the order's lowest-id delivery."""
     wanted = _ids(t, order_ids, "order_id")
     orders = unique_orders(t.food_orders, t).join(wanted, "order_id", "left_semi")
+    # Ranked by a sort, which can spill; most orders have one delivery, so an aggregate would
+    # hold nearly all of them.
+    by_id = Window.partitionBy("order_id").orderBy(F.col("delivery_id").asc_nulls_last())
     first_delivery = (
         t.deliveries.join(wanted, "order_id", "left_semi")
-        .groupBy("order_id")
-        # Two scalar min_by over the same unique ordering pick the same delivery
-        # and keep the aggregate hash-based (a struct value would force a sort).
-        .agg(
-            F.min_by("courier_id", "delivery_id").alias("courier_id"),
-            F.min_by("delivery_time", "delivery_id").alias("delivery_time"),
-        )
+        .withColumn("_place", F.row_number().over(by_id))
+        .where("_place = 1")
+        .select("order_id", "courier_id", "delivery_time")
     )
     customers = t.customers.select(
         "customer_id",

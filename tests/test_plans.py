@@ -66,3 +66,8 @@ def test_scans_read_only_the_columns_they_need(spark, small_dir):
 def test_no_table_of_all_lines_in_a_task(spark, small_dir, name):
     """Few lines have a copy, so copies are found by a sort, not by a hash table of every line."""
     assert not re.search(r"Aggregate\(keys=\[order_id#\w+, (dish|restaurant)_id#", plan_text(getattr(jobs, name)(spark, small_dir)))
+
+
+def test_first_deliveries_are_found_by_a_sort(spark, small_dir):
+    """Most orders have one delivery, so an aggregate would hold nearly all of them in a task."""
+    assert "min_by" not in plan_text(jobs.order_details(spark, small_dir))
