@@ -62,7 +62,7 @@ def test_scans_read_only_the_columns_they_need(spark, small_dir):
     assert "order_time" in read and "total_amount" not in read and "customer_id" not in read
 
 
-@pytest.mark.parametrize("name", ["restaurant_monthly_revenue", "dishes_ordered_together", "orders_detailed", "order_lines_lookup"])
+@pytest.mark.parametrize("name", ["restaurant_monthly_revenue", "dishes_ordered_together", "orders_detailed", "order_lines_lookup", "orders_with_details"])
 def test_no_table_of_all_lines_in_a_task(spark, small_dir, name):
     """Few lines have a copy, so copies are found by a sort, not by a hash table of every line."""
     assert not re.search(r"Aggregate\(keys=\[order_id#\w+, (dish|restaurant)_id#", plan_text(getattr(jobs, name)(spark, small_dir)))
