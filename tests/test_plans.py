@@ -71,3 +71,9 @@ def test_no_table_of_all_lines_in_a_task(spark, small_dir, name):
 def test_first_deliveries_are_found_by_a_sort(spark, small_dir):
     """Most orders have one delivery, so an aggregate would hold nearly all of them in a task."""
     assert "min_by" not in plan_text(jobs.order_details(spark, small_dir))
+
+
+@pytest.mark.parametrize("name", ["orders_with_details", "orders_detailed", "customer_orders"])
+def test_line_totals_need_no_table_of_orders(spark, small_dir, name):
+    """Lines are sorted by order to find copies; the totals per order are read off that sort."""
+    assert not re.search(r"Aggregate\(keys=\[order_id#\w+\], functions=\[(partial_)?count", plan_text(getattr(jobs, name)(spark, small_dir)))
