@@ -77,3 +77,9 @@ def test_first_deliveries_are_found_by_a_sort(spark, small_dir):
 def test_line_totals_need_no_table_of_orders(spark, small_dir, name):
     """Lines are sorted by order to find copies; the totals per order are read off that sort."""
     assert not re.search(r"Aggregate\(keys=\[order_id#\w+\], functions=\[(partial_)?count", plan_text(getattr(jobs, name)(spark, small_dir)))
+
+
+@pytest.mark.parametrize("name", ["orders_detailed", "orders_with_details", "customer_orders"])
+def test_order_copies_are_found_by_a_sort(spark, small_dir, name):
+    """Few orders have a copy, so an aggregate would hold nearly all of them in a task."""
+    assert not re.search(r"Aggregate\(keys=\[order_id#\w+\], functions=\[(partial_)?max", plan_text(getattr(jobs, name)(spark, small_dir)))
