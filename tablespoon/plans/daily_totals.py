@@ -44,14 +44,10 @@ def count_days(t: Tables, days: DataFrame | None = None) -> dict[str, DataFrame]
     orders = unique_orders(t.food_orders, t).withColumn("day", F.to_date("order_time"))
     lines = unique_lines(t.order_items, t)
     placed = orders.select("order_id", "day")
-    if days is None:
-        lines = lines.join(placed, "order_id", "left")
+    if days is None or not days.where("day is null").isEmpty():
+        lines = _on(lines.join(placed, "order_id", "left"), days)
     else:
-        known = lines.join(_on(placed, days), "order_id")
-        if not days.where("day is null").isEmpty():
-            lost = lines.join(placed, "order_id", "left_anti").withColumn("day", F.lit(None).cast("date"))
-            known = known.unionByName(lost)
-        lines = known
+        lines = lines.join(_on(placed, days), "order_id")
     delivered = t.deliveries.where("delivery_time is not null").withColumn("day", F.to_date("delivery_time"))
     return {
         "daily_orders": _on(orders, days)

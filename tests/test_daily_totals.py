@@ -1,6 +1,6 @@
 """Kept daily totals equal a fresh count after edits, deletions and new orders."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -9,6 +9,8 @@ from tablespoon.plans import daily_totals
 from tablespoon.session import new_run_folder
 from tablespoon.sources.tables import Tables
 
+from .tables import bundle
+
 
 def rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
@@ -39,3 +41,17 @@ def test_refresh_equals_a_fresh_count(spark, small_dir):
         if first:
             orders = orders.where(f"date(order_time) between date'{first}' and date'{last}'")
         assert got == pytest.approx(orders.select("customer_id").distinct().count(), rel=0.05), first
+
+
+def test_lines_without_a_day_are_counted_in_one_pass(spark):
+    first, second = datetime(2026, 6, 1, 9), datetime(2026, 6, 2, 9)
+    tables = bundle(
+        spark,
+        food_orders=[(1, 1, 1, first, None), (2, 1, 1, second, None), (3, 1, 1, None, None)],
+        order_items=[(1, 9, 1, None), (2, 9, 2, None), (3, 9, 4, None), (4, 9, 8, None)],
+    ).mark_clean("food_orders", "order_items")
+    days = spark.createDataFrame([(first.date(),), (None,)], "day date")
+    dishes = daily_totals.count_days(tables, days)["daily_dishes"]
+    # Order 3 has no time and order 4 is unknown.
+    assert rows(dishes) == rows(spark.createDataFrame([(first.date(), 9, 1), (None, 9, 12)], "day date, dish_id long, n long"))
+    assert "Union" not in dishes._jdf.queryExecution().optimizedPlan().toString()
